@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.schema import COMMIT_FORMAT
 
 #: Weekday labels, Monday first, numbered so that they sort in week order.
 DAY_NAMES = ("1. Mon", "2. Tue", "3. Wed", "4. Thu", "5. Fri", "6. Sat", "7. Sun")
@@ -42,7 +41,8 @@ def commit_instant(when: dt.datetime) -> str:
 
 def commit_timestamp(commit: Column) -> Column:
     """Parse commit instant text to a UTC timestamp."""
-    return F.to_timestamp(commit, COMMIT_FORMAT)
+    text = F.concat(F.substring(commit, 1, 14), F.lit("."), F.substring(commit, 15, 3))
+    return F.to_timestamp(text, "yyyyMMddHHmmss.SSS")
 
 
 def to_utc(value: dt.datetime | str) -> dt.datetime:

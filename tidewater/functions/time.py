@@ -19,7 +19,8 @@ def event_time(created_at: Column) -> Column:
 
 def day_name(ts: Column) -> Column:
     """Weekday label ``1. Mon`` .. ``7. Sun`` of a timestamp in the session zone (UTC)."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(ts) + 1)
+    labels = F.array(*[F.lit(d) for d in DAY_NAMES])
+    return F.when(ts.isNotNull(), F.element_at(labels, F.weekday(ts) + 1))
 
 
 def hour_start(ts: Column) -> Column:

@@ -17,12 +17,14 @@ from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import EventTable
 
-UPSERT_COLUMNS = [
-    "id", "type", "created_at", COMMIT_COL,
-    F.col("actor.login").alias("actor_login"),
-    F.col("payload.action").alias("action"),
-    F.col("payload.number").cast("bigint").alias("number"),
-]
+def upsert_columns() -> list:
+    """Columns reported for an upserted table."""
+    return [
+        "id", "type", "created_at", COMMIT_COL,
+        F.col("actor.login").alias("actor_login"),
+        F.col("payload.action").alias("action"),
+        F.col("payload.number").cast("bigint").alias("number"),
+    ]
 
 
 def dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +48,7 @@ def upserted_table(spark: SparkSession, root: str, commits: Iterable[str] | None
 
 def upsert_batches(spark: SparkSession, root: str) -> DataFrame:
     """Apply every incoming batch in commit order as keyed upserts; newer versions win."""
-    return upserted_table(spark, root).read().select(*UPSERT_COLUMNS)
+    return upserted_table(spark, root).read().select(*upsert_columns())
 
 
 def apply_changes(spark: SparkSession, root: str, commit: str | None = None) -> DataFrame:

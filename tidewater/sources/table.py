@@ -36,6 +36,9 @@ from pyspark.sql import Window
 
 COMPACTED_AT = "tidewater.compacted_at"
 
+#: Name Spark uses for the folder and catalog partition of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def ddl_type(dt: T.DataType) -> str:
     """Spark SQL DDL of a type, with every nested field name quoted."""
@@ -56,6 +59,14 @@ def _lit(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _folder(value: str | None) -> str:
+    """Folder name Spark's writer gives a partition value (nulls go to the default partition)."""
+    if value is None:
+        return NULL_PARTITION
+    escaped = "".join(f"%{ord(ch):02X}" if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 32 else ch for ch in value)
+    return escaped
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_by: str) -> DataFrame:
     """Publish a partitioned Parquet folder as an external catalog table and register every partition.
 
@@ -104,16 +115,18 @@ class EventTable:
             f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION {_lit(location)}"
         )
 
-    def _partitions(self, name: str) -> list[str]:
+    def _partitions(self, name: str) -> list[str | None]:
         rows = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return [r[0].split("=", 1)[1] for r in rows]
+        values = [r[0].split("=", 1)[1] for r in rows]
+        return [None if v == NULL_PARTITION else v for v in values]
 
-    def _location(self, name: str, column: str, value: str) -> str:
-        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (`{column}` = {_lit(value)})").collect()
+    def _location(self, name: str, column: str, value: str | None) -> str:
+        spec = _lit(NULL_PARTITION if value is None else value)
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (`{column}` = {spec})").collect()
         return [r[1] for r in info if r[0] == "Location"][0]
 
-    def _point(self, name: str, column: str, value: str, location: str | None) -> None:
-        spec = f"PARTITION (`{column}` = {_lit(value)})"
+    def _point(self, name: str, column: str, value: str | None, location: str | None) -> None:
+        spec = f"PARTITION (`{column}` = {_lit(NULL_PARTITION if value is None else value)})"
         if location is None:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
         elif value in self._partitions(name):
@@ -191,7 +204,8 @@ class EventTable:
             root_location = [r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"][0]
             self._create(name, schema, part, root_location)
             for value, loc in locations.items():
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{part}` = {_lit(value)}) LOCATION {_lit(loc)}")
+                spec = _lit(NULL_PARTITION if value is None else value)
+                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{part}` = {spec}) LOCATION {_lit(loc)}")
             self.spark.catalog.refreshTable(name)
 
     # ------------------------------------------------------------------ commits
@@ -207,13 +221,17 @@ class EventTable:
             return
         data = f"{self.root}/data/{self._tag(commit)}"
         live_cols = [f.name for f in self.spark.table(self.name).schema.fields]
-        out = rows.filter(F.col(self.partition_by).isin(affected)).select(*live_cols)
+        part = F.col(self.partition_by)
+        chosen = part.isin([v for v in affected if v is not None])
+        if None in affected:
+            chosen = chosen | part.isNull()
+        out = rows.filter(chosen).select(*live_cols)
         out.write.partitionBy(self.partition_by).parquet(data)
         # Partition values that received rows: read back from the folder names (no data is scanned).
         written = self.spark.read.schema(out.schema).parquet(data)
         present = {r[0] for r in written.select(self.partition_by).distinct().collect()}
         for value in affected:
-            where = f"{data}/{self.partition_by}={value}" if value in present else None
+            where = f"{data}/{self.partition_by}={_folder(value)}" if value in present else None
             self._point(self.name, self.partition_by, value, where)
         self.spark.catalog.refreshTable(self.name)
 
@@ -329,5 +347,5 @@ class EventTable:
         data = f"{self.root}/data/{self._tag('compacted')}"
         rows.select(*[f.name for f in self.spark.table(self.name).schema.fields]).write.partitionBy(self.partition_by).parquet(data)
         for value in values:
-            self._point(self.name, self.partition_by, value, f"{data}/{self.partition_by}={value}")
+            self._point(self.name, self.partition_by, value, f"{data}/{self.partition_by}={_folder(value)}")
         self.spark.catalog.refreshTable(self.name)

@@ -13,31 +13,32 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
-    """Subtract the (capacity+1)-th largest count from all counters and keep the positive ones."""
-    if len(summary) <= capacity:
-        return summary
-    cut = summary.nlargest(capacity + 1).iloc[-1]
-    summary = summary - cut
-    return summary[summary > 0]
-
-
 def misra_gries(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
     """Merged Misra-Gries summary of ``column``: (value, estimate) with estimate >= count - eps*N."""
     capacity = math.ceil(1.0 / eps)
     value_type = df.schema[column].dataType.simpleString()
 
     def summarise(batches):
-        summary = pd.Series(dtype="int64")
+        # Runs in the Python workers; it refers to nothing outside itself, so it
+        # is shipped by value and needs no package installed on the executors.
+        import pandas
+
+        def reduce(summary):
+            if len(summary) <= capacity:
+                return summary
+            cut = summary.nlargest(capacity + 1).iloc[-1]
+            summary = summary - cut
+            return summary[summary > 0]
+
+        summary = pandas.Series(dtype="int64")
         for pdf in batches:
             counts = pdf[column].dropna().value_counts()
-            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({column: summary.index.to_list(), "estimate": summary.to_numpy(dtype="int64")})
+            summary = reduce(summary.add(counts, fill_value=0).astype("int64"))
+        yield pandas.DataFrame({column: summary.index.to_list(), "estimate": summary.to_numpy(dtype="int64")})
 
     partial = df.select(column).mapInPandas(summarise, f"`{column}` {value_type}, estimate bigint")
     merged = partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))

@@ -38,7 +38,8 @@ def misra_gries(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
         for pdf in batches:
             counts = pdf[column].dropna().value_counts()
             summary = reduce(summary.add(counts, fill_value=0).astype("int64"))
-        yield pandas.DataFrame({column: summary.index.to_list(), "estimate": summary.to_numpy(dtype="int64")})
+        values = pandas.Series(summary.index.to_list(), dtype=object)
+        yield pandas.DataFrame({column: values, "estimate": pandas.Series(summary.to_numpy(dtype="int64"))})
 
     partial = df.select(column).mapInPandas(summarise, f"`{column}` {value_type}, estimate bigint")
     merged = partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))

@@ -27,14 +27,14 @@ class SchemaChangeRefused(ValueError):
 def _conform_field(col: Column, source: T.DataType | None, target: T.DataType) -> Column:
     if source is None:
         return F.lit(None).cast(target)
+    if source == target:
+        return col
     if isinstance(target, T.StructType):
         if not isinstance(source, T.StructType):
             raise SchemaChangeRefused(f"cannot read {source.simpleString()} as {target.simpleString()}")
         have = {f.name: f.dataType for f in source.fields}
         fields = [_conform_field(col.getField(f.name), have.get(f.name), f.dataType).alias(f.name) for f in target.fields]
         return F.when(col.isNull(), F.lit(None).cast(target)).otherwise(F.struct(*fields))
-    if source == target:
-        return col
     return col.cast(target)
 
 
@@ -44,6 +44,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     Columns are reordered to the schema's order, so frames conformed to one
     schema can be combined with ``unionByName``.
     """
+    if df.schema == schema:
+        return df
     have = {f.name: f.dataType for f in df.schema.fields}
     return df.select(*[_conform_field(F.col(f.name), have.get(f.name), f.dataType).alias(f.name) for f in schema.fields])
 

@@ -125,14 +125,25 @@ class EventTable:
         info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} PARTITION (`{column}` = {spec})").collect()
         return [r[1] for r in info if r[0] == "Location"][0]
 
-    def _point(self, name: str, column: str, value: str | None, location: str | None) -> None:
-        spec = f"PARTITION (`{column}` = {_lit(NULL_PARTITION if value is None else value)})"
-        if location is None:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
-        elif value in self._partitions(name):
-            self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_lit(location)}")
-        else:
-            self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION {_lit(location)}")
+    def _spec(self, column: str, value: str | None) -> str:
+        return f"PARTITION (`{column}` = {_lit(NULL_PARTITION if value is None else value)})"
+
+    def _repoint(self, name: str, column: str, locations: dict) -> None:
+        """Point partitions at new folders (value -> folder) or drop them (value -> None), in two statements.
+
+        Partitions that already exist are dropped and re-added; between the two
+        statements a reader may miss them, which is the price of not having a
+        table format (one writer, no snapshot isolation).
+        """
+        existing = set(self._partitions(name))
+        drop = [v for v in locations if v in existing]
+        add = [(v, loc) for v, loc in locations.items() if loc is not None]
+        if drop:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(self._spec(column, v) for v in drop))
+        if add:
+            self.spark.sql(
+                f"ALTER TABLE {name} ADD " + " ".join(f"{self._spec(column, v)} LOCATION {_lit(loc)}" for v, loc in add)
+            )
 
     def _order(self, df: DataFrame) -> DataFrame:
         first = [c for c in EVENT_FIELDS + [COMMIT_COL, OP] if c in df.columns]
@@ -209,13 +220,20 @@ class EventTable:
             self.spark.catalog.refreshTable(name)
 
     # ------------------------------------------------------------------ commits
-    def _commit(self, rows: DataFrame, affected: list[str], history: DataFrame, commit: str) -> None:
-        """Record ``history`` under ``commit``, then replace the ``affected`` partitions with ``rows``."""
+    def _commit(
+        self, rows: DataFrame, affected: list[str], history: DataFrame, commit: str, present: set | None = None
+    ) -> None:
+        """Record ``history`` under ``commit``, then replace the ``affected`` partitions with ``rows``.
+
+        ``present`` names the affected values that still hold rows, when the
+        caller already knows them; otherwise they are read back from the
+        written folder names.
+        """
         location = f"{self.root}/{self._tag('history')}/{COMMIT_COL}={commit}"
         hist_cols = [f.name for f in self.spark.table(self.history_name).schema.fields if f.name != COMMIT_COL]
         history = history.withColumn(OP, F.coalesce(F.col(OP), F.lit(UPSERT))) if OP in history.columns else history.withColumn(OP, F.lit(UPSERT))
         conform(history, T.StructType([self.spark.table(self.history_name).schema[c] for c in hist_cols])).write.parquet(location)
-        self._point(self.history_name, COMMIT_COL, commit, location)
+        self._repoint(self.history_name, COMMIT_COL, {commit: location})
         self.spark.catalog.refreshTable(self.history_name)
         if not affected:
             return
@@ -227,12 +245,13 @@ class EventTable:
             chosen = chosen | part.isNull()
         out = rows.filter(chosen).select(*live_cols)
         out.write.partitionBy(self.partition_by).parquet(data)
-        # Partition values that received rows: read back from the folder names (no data is scanned).
-        written = self.spark.read.schema(out.schema).parquet(data)
-        present = {r[0] for r in written.select(self.partition_by).distinct().collect()}
-        for value in affected:
-            where = f"{data}/{self.partition_by}={_folder(value)}" if value in present else None
-            self._point(self.name, self.partition_by, value, where)
+        if present is None:
+            # Partition values that received rows: read back from the folder names.
+            written = self.spark.read.schema(out.schema).parquet(data)
+            present = {r[0] for r in written.select(self.partition_by).distinct().collect()}
+        self._repoint(self.name, self.partition_by, {
+            value: (f"{data}/{self.partition_by}={_folder(value)}" if value in present else None) for value in affected
+        })
         self.spark.catalog.refreshTable(self.name)
 
     def upsert(self, batch: DataFrame, commit: str) -> bool:
@@ -258,10 +277,16 @@ class EventTable:
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             changed = (F.col("_incoming") & (F.col("_rn") == 1)) | (~F.col("_incoming") & (F.col("_rn") > 1))
-            affected = [r[0] for r in ranked.filter(changed).select(self.partition_by).distinct().collect()]
+            # One small aggregate (a row per partition value) says which partitions
+            # change and which of them still hold rows afterwards.
+            stats = ranked.groupBy(self.partition_by).agg(
+                F.max(changed.cast("int")).alias("changed"), F.max((F.col("_rn") == 1).cast("int")).alias("live")
+            ).filter("changed = 1").collect()
+            affected = [r[0] for r in stats]
+            present = {r[0] for r in stats if r.live == 1}
             survivors = ranked.filter(F.col("_rn") == 1).drop("_rn", "_incoming")
             accepted = ranked.filter(F.col("_incoming") & (F.col("_rn") == 1)).drop("_rn", "_incoming")
-            self._commit(survivors, affected, accepted, commit)
+            self._commit(survivors, affected, accepted, commit, present)
         finally:
             ranked.unpersist()
         return True
@@ -346,6 +371,5 @@ class EventTable:
     def _rewrite(self, rows: DataFrame, values: list[str]) -> None:
         data = f"{self.root}/data/{self._tag('compacted')}"
         rows.select(*[f.name for f in self.spark.table(self.name).schema.fields]).write.partitionBy(self.partition_by).parquet(data)
-        for value in values:
-            self._point(self.name, self.partition_by, value, f"{data}/{self.partition_by}={_folder(value)}")
+        self._repoint(self.name, self.partition_by, {v: f"{data}/{self.partition_by}={_folder(v)}" for v in values})
         self.spark.catalog.refreshTable(self.name)

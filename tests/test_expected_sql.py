@@ -1,10 +1,10 @@
-"""Each deterministic job equals its DuckDB reference SQL on the small and the odd dataset."""
+"""Each deterministic job equals its expected DuckDB SQL on the small and the odd dataset."""
 
 import pytest
 
 from tests.compare import duck, same
 from tests.conftest import data_dir
-from tidewater.plans import dashboard, ingest, mutations, quality, reference_sql as sql, storage
+from tidewater.plans import dashboard, ingest, mutations, quality, expected_sql as sql, storage
 
 CASES = {
     "events_flat": (dashboard.events_flat, sql.EVENTS_FLAT),
@@ -54,7 +54,7 @@ CASES = {
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, dataset):
+def test_matches_expected_sql(spark, name, dataset):
     job, text = CASES[name]
     root = data_dir(dataset)
     got, want = same(job(spark, root), duck(root), text)

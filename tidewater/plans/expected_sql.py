@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what each deterministic job returns, used to test the Spark jobs.
+"""DuckDB SQL stating what each deterministic job returns; the tests compare the Spark jobs with it.
 
 Each constant is named for the result it computes.  Tables are DuckDB views
 named like the dataset's tables.  Counts are cast to BIGINT and ratios to

@@ -61,3 +61,18 @@ def window_hours(now: dt.datetime | str, lag_hours: int = 3, hours: int = 24) ->
     last = last.replace(minute=0, second=0, microsecond=0)
     start = last - dt.timedelta(hours=hours - 1)
     return start, last + dt.timedelta(hours=1)
+
+
+def utc_value(df, expr) -> dt.datetime | None:
+    """Evaluate a one-row timestamp aggregate and return it as a naive UTC datetime.
+
+    The value is formatted by Spark in the session zone (UTC) before it leaves
+    the JVM, so the Python process's own time zone never shifts it.
+    """
+    text = df.agg(F.date_format(expr, "yyyy-MM-dd'T'HH:mm:ss.SSS")).first()[0]
+    return None if text is None else dt.datetime.fromisoformat(text)
+
+
+def ts_lit(value: dt.datetime | str) -> Column:
+    """A timestamp literal for a UTC instant (naive datetimes and ISO text are read as UTC)."""
+    return F.lit(to_utc(value).replace(tzinfo=dt.timezone.utc))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.actors import actor_type
-from tidewater.functions.time import day_name, event_time, to_utc
+from tidewater.functions.time import day_name, event_time, ts_lit
 
 #: Text shown for events whose type carries no action.
 NO_ACTION = "action"
@@ -78,9 +78,9 @@ def dashboard_filter(
     """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col("event_time") >= F.lit(to_utc(start)))
+        cond = cond & (F.col("event_time") >= ts_lit(start))
     if end is not None:
-        cond = cond & (F.col("event_time") < F.lit(to_utc(end)))
+        cond = cond & (F.col("event_time") < ts_lit(end))
     if types is not None:
         cond = cond & F.col("type").isin(list(types))
     return flat.filter(cond)

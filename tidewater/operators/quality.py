@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.keys import is_blank_key
-from tidewater.functions.time import event_time, to_utc
+from tidewater.functions.time import event_time, to_utc, ts_lit
 from tidewater.operators.history import newest_commit
 from tidewater.schema import COMMIT_COL
 
@@ -36,7 +36,7 @@ def latest_batch_of(rows: DataFrame) -> DataFrame:
 
 
 def _metrics(batch: DataFrame, now: dt.datetime | str, hours: int) -> DataFrame:
-    bound = F.lit(to_utc(now) - dt.timedelta(hours=hours))
+    bound = ts_lit(to_utc(now) - dt.timedelta(hours=hours))
     m = batch.agg(
         F.count(F.lit(1)).alias("volume"),
         F.count_if(is_blank_key(F.col("id"))).alias("missing_keys"),

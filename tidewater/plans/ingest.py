@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import commit_instant, event_time, to_utc
+from tidewater.functions.time import commit_instant, event_time, to_utc, utc_value
 from tidewater.operators import charts, flat
 from tidewater.operators.merge import latest_per_key
 from tidewater.operators.quality import quality_gate
@@ -30,8 +30,8 @@ def raw_line_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def first_run_time(listing: DataFrame, lag_hours: int = 3, hours: int = 24) -> dt.datetime:
     """Run time of the first daily run over a staging listing: its window starts at the earliest staged hour."""
-    first = listing.agg(F.min("hour_start")).first()[0]
-    return to_utc(first) + dt.timedelta(hours=hours - 1 + lag_hours)
+    first = utc_value(listing, F.min("hour_start"))
+    return first + dt.timedelta(hours=hours - 1 + lag_hours)
 
 
 def staging_coverage(
@@ -65,8 +65,7 @@ def stage_hourly_window(spark: SparkSession, root: str, now: dt.datetime | str |
     """
     events = read_table(spark, root, "activity")
     if now is None:
-        newest = events.agg(F.max(event_time(F.col("created_at")))).first()[0]
-        now = to_utc(newest) + dt.timedelta(hours=3)
+        now = utc_value(events, F.max(event_time(F.col("created_at")))) + dt.timedelta(hours=3)
     where = fresh_dir(spark, "staging")
     archive.stage_hourly(archive.window_events(events, now), where)
     back = archive.read_staged_events(spark, where)
@@ -154,7 +153,7 @@ def rebuild_from_raw(spark: SparkSession, root: str, files: list[str] | None = N
         chosen = lines.join(health.filter(F.col("bad") == 0).select("archive_file"), "archive_file", "left_semi")
     else:
         chosen = lines.filter(F.col("archive_file").isin(files))
-    last_hour = chosen.agg(F.max(F.to_timestamp(F.regexp_extract("archive_file", r"^(.*)\.json\.gz$", 1), "yyyy-MM-dd-H"))).first()[0]
-    commit = commit_instant(to_utc(last_hour) + dt.timedelta(hours=1))
+    last_hour = utc_value(chosen, F.max(F.to_timestamp(F.regexp_extract("archive_file", r"^(.*)\.json\.gz$", 1), "yyyy-MM-dd-H")))
+    commit = commit_instant(last_hour + dt.timedelta(hours=1))
     table = rebuild(spark, old.name, chosen, fresh_dir(spark, "rebuilt"), commit)
     return table.read().select("id", "type", "created_at", F.col("actor.login").alias("actor_login"))

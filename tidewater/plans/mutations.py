@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import commit_instant
+from tidewater.functions.time import commit_instant, utc_value
 from tidewater.operators import merge
 from tidewater.operators.history import newest_commit
 from tidewater.operators.lookups import sample_events
@@ -100,7 +100,7 @@ def delete_keys(spark: SparkSession, root: str, commit: str | None = None) -> Da
 
 def _erasure_commit(table: EventTable, requests: DataFrame) -> str:
     """A commit instant after the newest stored commit and the newest request."""
-    newest_request = requests.agg(F.max("requested_at")).first()[0]
+    newest_request = utc_value(requests, F.max("requested_at"))
     candidates = [after(newest_commit(table.read()), dt.timedelta(milliseconds=1))]
     if newest_request is not None:
         candidates.append(commit_instant(newest_request))

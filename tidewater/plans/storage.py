@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.time import event_time
-from tidewater.operators.evolution import conform, evolve_schema, schema_change_report
+from tidewater.operators.evolution import evolve_schema, schema_change_report
 from tidewater.plans.common import content_schema, stored_table
 from tidewater.plans.mutations import upserted_table
 from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL, stored_schema

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.time import archive_file_name, event_time, window_hours
+from tidewater.functions.time import archive_file_name, event_time, window_hours, ts_lit
 from tidewater.schema import EVENT_FIELDS, EVENT_SCHEMA
 from tidewater.session import use_utc
 
@@ -120,7 +120,7 @@ def expected_hours(spark: SparkSession, now: dt.datetime | str, lag_hours: int =
     """The window's hours: hour_start and the archive file name of each."""
     use_utc(spark)
     start, end = window_hours(now, lag_hours, hours)
-    seq = F.sequence(F.lit(start), F.lit(end - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))
+    seq = F.sequence(ts_lit(start), ts_lit(end - dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))
     hours_df = spark.range(1).select(F.explode(seq).alias("hour_start"))
     return hours_df.select("hour_start", archive_file_name(F.col("hour_start")).alias("file_name"))
 
@@ -165,7 +165,7 @@ def window_events(events: DataFrame, now: dt.datetime | str, lag_hours: int = 3,
     ts = event_time(F.col("created_at"))
     return (
         events.withColumn("_ts", ts)
-        .filter((F.col("_ts") >= F.lit(start)) & (F.col("_ts") < F.lit(end)))
+        .filter((F.col("_ts") >= ts_lit(start)) & (F.col("_ts") < ts_lit(end)))
         .withColumn("archive_file", archive_file_name(F.col("_ts")))
         .drop("_ts")
     )

@@ -98,7 +98,7 @@ def ingest_files(
         if listing is not None
         else None
     )
-    stats = {"batches": 0, "files": 0, "lines": 0, "quarantined": 0}
+    stats = {"batches": 0, "files": 0, "lines": 0}
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         lines = _lines(batch)

@@ -66,7 +66,7 @@ class Network:
     def answers(self, ids: np.ndarray, tables: list[list[np.ndarray]]) -> Iterator[np.ndarray]:
         """Answers of the filters at every position, width by width; short texts are padded."""
         for places in tables:
-            padded = np.concatenate([ids, np.zeros(max(len(places) - 1, 1 - len(ids)), np.int32)])
+            padded = np.concatenate([ids, np.zeros(max(len(places) - 1, len(places) - len(ids)), np.int32)])
             length = len(padded) - len(places) + 1
             yield sum(table[padded[i : i + length]] for i, table in enumerate(places))
 

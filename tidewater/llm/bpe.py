@@ -17,6 +17,7 @@ import regex
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPLIT = regex.compile(PATTERN)
 LEAF_BYTES = 64
+KEPT_PAIRS = 300_000
 
 
 class BytePairs:
@@ -30,6 +31,7 @@ class BytePairs:
         self.ids = ids
         self._merges = merges
         self._edges: dict[bytes, tuple[list, list]] = {}
+        self._fits: dict[tuple[bytes, bytes], bool] = {}
         self.longest = max(map(len, ids))
 
     def _rank(self, left: bytes, right: bytes) -> int | None:
@@ -75,6 +77,13 @@ class BytePairs:
         They may unless two parts that meet at the seam merge before either is
         taken up on its own side; of equal ranks the leftmost merge comes first.
         """
+        if (known := self._fits.get((left, right))) is None:
+            known = self._meet(left, right)
+            if len(self._fits) < KEPT_PAIRS:
+                self._fits[left, right] = known
+        return known
+
+    def _meet(self, left: bytes, right: bytes) -> bool:
         lefts, rights = self.edges(left)[1], self.edges(right)[0]
         i, j = len(lefts) - 1, len(rights) - 1
         while True:

@@ -33,14 +33,15 @@ ROWS_CHARS = 4_000_000
 
 def piece_counts(pairs: bpe.BytePairs, piece: bytes) -> list[int]:
     """Token counts at every byte prefix of one piece, the empty one included."""
-    counts, last = [0], [b""]
+    counts, last, start = [0], [b""], 0
     for end in range(1, len(piece) + 1):
-        for start in range(max(0, end - pairs.longest), end):
+        # Exactly one token fits; most often it is the one before, longer by a byte, or a new one.
+        for start in (start, end - 1, *range(max(0, end - pairs.longest), end - 1)):
             token = piece[start:end]
             if token in pairs.ids and (not start or pairs.fits(last[start], token)):
-                counts.append(counts[start] + 1)
-                last.append(token)
                 break
+        counts.append(counts[start] + 1)
+        last.append(token)
     return counts
 
 

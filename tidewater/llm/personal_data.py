@@ -25,7 +25,7 @@ PATTERNS = (
     r"[0-9](?:[\x20-]?[0-9])++",
     r"\+[0-9][\x20().0-9-]+[0-9]",
     # Identifier-like: eight or more letters, digits and hyphens with a digit among them.
-    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{6,}+[A-Za-z0-9]",
+    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{7,}+",
 )
 NEEDED = ("@", ".", None, "+", None)
 CONTEXT_CHARS = 40

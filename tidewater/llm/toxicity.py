@@ -145,6 +145,9 @@ def fit(rows: list, word_documents: int = 60, stem_documents: int = 5) -> Networ
     places = {value: i for i, value in enumerate(sorted(set(hashes.values())), 1)}
     network = Network(Buckets({name: places[value] for name, value in hashes.items()}))
     texts, labels = [network.ids(row.text) for row in rows], np.array([row.label for row in rows], np.int64)
+    if len(set(labels)) < 2:  # nothing to learn: every score is the middle
+        network.output[:] = 0
+        return network
     aside = np.arange(len(rows)) % 5 == 0
     pick = lambda chosen: [texts[i] for i in np.flatnonzero(chosen)]
     network.train(pick(~aside), labels[~aside])

@@ -43,9 +43,9 @@ def _of_types(events: DataFrame, types: Iterable[str] | None) -> DataFrame:
 
 
 def sample_events(events: DataFrame, types: Iterable[str] | None = None, n: int = 1) -> DataFrame:
-    """``n`` rows among ``types`` (all when empty); the lowest keys are picked so the choice is repeatable."""
+    """Any ``n`` rows among ``types`` (all when empty)."""
     rows = _of_types(events, types).select("id", "type", "created_at")
-    return rows.orderBy(F.asc_nulls_last("id"), "created_at").limit(n)
+    return rows.limit(n)
 
 
 def push_details(events: DataFrame, n: int = 5) -> DataFrame:
@@ -56,7 +56,7 @@ def push_details(events: DataFrame, n: int = 5) -> DataFrame:
         F.col("payload.ref").alias("ref"),
         F.col("payload.head").alias("head"),
     )
-    return rows.orderBy(F.asc_nulls_last("id"), "push_id").limit(n)
+    return rows.limit(n)
 
 
 def pull_request_branches(events: DataFrame, n: int = 5) -> DataFrame:
@@ -67,4 +67,4 @@ def pull_request_branches(events: DataFrame, n: int = 5) -> DataFrame:
         F.col("payload.pull_request.head.ref").alias("source_branch"),
         F.col("payload.pull_request.base.ref").alias("target_branch"),
     )
-    return rows.orderBy(F.asc_nulls_last("id"), "number").limit(n)
+    return rows.limit(n)

@@ -134,12 +134,9 @@ def count_records(spark: SparkSession, root: str, login: str | None = None) -> D
 def lookup_by_id(spark: SparkSession, root: str, id: str | None = None) -> DataFrame:
     """Stored events with one exact key; by default the greatest key in the table."""
     events = read_table(spark, root, "activity")
-    wanted = (
-        spark.createDataFrame([(id,)], "id string")
-        if id is not None
-        else events.agg(F.max("id").alias("id"))
-    )
-    return lookup_events(events, ids=wanted).select(
+    if id is None:
+        id = events.agg(F.max("id")).first()[0]
+    return events.filter(F.col("id") == F.lit(id)).select(
         "id", "type", "created_at", F.col("actor.login").alias("actor_login"), "commit_time"
     )
 
@@ -176,12 +173,21 @@ def approx_top_repositories(spark: SparkSession, root: str, k: int = 10, eps: fl
     return top.select("repo_name", F.col("estimate").alias("events_estimate"))
 
 
+EVENTS_AND_ACTORS_BY_TYPE = """
+    SELECT stored.type, stored.events, flat.actors
+    FROM (SELECT type, count(*) AS events FROM github_events GROUP BY type) AS stored
+    JOIN (SELECT type, count(DISTINCT actor_login) AS actors FROM github_events_flat GROUP BY type) AS flat
+      ON stored.type = flat.type
+    ORDER BY stored.events DESC, stored.type
+"""
+
+
 def query_sql(spark: SparkSession, root: str, text: str | None = None) -> DataFrame:
     """Ad hoc Spark SQL over ``github_events`` and ``github_events_flat`` temp views.
 
-    By default it lists the tables and views that a query can name.
+    By default it compares both views: events and distinct actors of each type.
     """
     events = read_table(spark, root, "activity")
     events.createOrReplaceTempView("github_events")
     flat.events_flat(events).createOrReplaceTempView("github_events_flat")
-    return spark.sql(text or "SHOW TABLES")
+    return spark.sql(text or EVENTS_AND_ACTORS_BY_TYPE)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import history as h
 from tidewater.operators.merge import erase_logins
-from tidewater.plans.common import candidate_history, commit_sequence, parse_commit
-from tidewater.schema import COMMIT_COL
+from tidewater.plans.common import after, candidate_history, commit_sequence, parse_commit, stored_table
+from tidewater.schema import COMMIT_COL, EVENT_FIELDS
 from tidewater.sources.dataset import read_table
 
 
@@ -34,10 +34,19 @@ def _commits(spark: SparkSession, root: str) -> list[str]:
     return sorted(set(stored) | {c for c, _ in commit_sequence(spark, root)})
 
 
+def _rewritten(spark: SparkSession, root: str, kept: DataFrame, erased: DataFrame | None = None) -> DataFrame:
+    """Replace a stored table's history with ``kept`` and read it back; ``erased`` logins leave the live table as well."""
+    table = stored_table(spark, root, "retained")
+    if erased is not None:
+        table.erase(erased, after(table.commits()[-1]))
+    table.rewrite_history(kept.select(*EVENT_FIELDS, COMMIT_COL, h.OP))
+    return table.history()
+
+
 def retain_commits(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Versions that one of the last ``n`` commits can see or wrote; delete markers of those commits."""
     kept = h.retain_commits(accepted_history(spark, root), _commits(spark, root), n)
-    return kept.select("id", COMMIT_COL, h.OP)
+    return _rewritten(spark, root, kept).select("id", COMMIT_COL, h.OP)
 
 
 def retain_hours(spark: SparkSession, root: str, now: dt.datetime | str | None = None, hours: int = 72) -> DataFrame:
@@ -45,11 +54,12 @@ def retain_hours(spark: SparkSession, root: str, now: dt.datetime | str | None =
     commits = _commits(spark, root)
     now = now if now is not None else parse_commit(commits[-1])
     kept = h.retain_hours(accepted_history(spark, root), commits, now, hours)
-    return kept.select("id", COMMIT_COL, h.OP)
+    return _rewritten(spark, root, kept).select("id", COMMIT_COL, h.OP)
 
 
 def erase_from_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Retained versions without any row of the requested logins; delete markers stay."""
     kept = h.retain_commits(accepted_history(spark, root), _commits(spark, root), n)
-    clean = erase_logins(kept, read_table(spark, root, "erasure_requests"))
-    return clean.select("id", COMMIT_COL, h.OP, F.col("actor.login").alias("actor_login"))
+    requests = read_table(spark, root, "erasure_requests")
+    clean = erase_logins(kept, requests)
+    return _rewritten(spark, root, clean, requests).select("id", COMMIT_COL, h.OP, F.col("actor.login").alias("actor_login"))

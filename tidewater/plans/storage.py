@@ -21,14 +21,14 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def write_by_type_to(events: DataFrame, path: str, partition_by: str = "type") -> DataFrame:
     """Write events as Parquet with one folder per ``type`` value; returns the folder read back."""
-    events.write.partitionBy(partition_by).parquet(path)
+    events.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     return events.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
 def write_by_date_to(events: DataFrame, path: str) -> DataFrame:
     """Write events partitioned by the UTC day of ``created_at`` (``yyyy-MM-dd``); null days share one folder."""
     dated = events.withColumn("event_date", F.date_format(event_time(F.col("created_at")), "yyyy-MM-dd"))
-    dated.write.partitionBy("event_date").parquet(path)
+    dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return dated.sparkSession.read.schema(dated.schema).parquet(path).select(*dated.columns)
 
 

@@ -32,14 +32,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "al
 def is_json_object(line: Column) -> Column:
     """True when the text is exactly one syntactically valid JSON object.
 
-    The line is wrapped in brackets and parsed as a JSON array of raw values:
-    that fails for truncated or malformed text and for trailing garbage, and
-    yields more than one element for several concatenated values.  The single
-    element must then be an object.
+    The line and a marker are parsed as the two elements of a JSON array.  That
+    fails for truncated or malformed text, and whatever follows the object, a
+    closing bracket included, keeps the marker from being the second of two.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
-    one = F.coalesce(F.size(wrapped) == 1, F.lit(False))
-    return one & F.coalesce(F.ltrim(F.element_at(wrapped, 1)).startswith("{"), F.lit(False))
+    mark = F.md5(line)  # no line can hold its own digest
+    marked = F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))
+    parsed = F.from_json(marked, T.ArrayType(T.StringType()), _STRICT)
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == mark) & line.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(whole, F.lit(False))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
         F.col("value").alias("line"),
     )
     first = scanned.groupBy("_path").agg(F.min("_pos").alias("_first"))
-    return scanned.join(F.broadcast(first), "_path").select(
+    return scanned.join(first, "_path").select(
         "archive_file", (F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line", "file_size"
     )
 
@@ -136,12 +137,13 @@ def staging_coverage(
 ) -> DataFrame:
     """Per expected hour: its file, size, line count and status ``staged``, ``too_small`` or ``missing``.
 
-    Line counts are aggregated per file before the join, so the join sees one
-    row per file.
+    Only lines of the expected files are counted, and they are aggregated
+    before the join, so the join sees one row per file.
     """
     expected = expected_hours(spark, now, lag_hours, hours)
     sizes = listing.select("file_name", F.col("size_bytes").cast("bigint").alias("size_bytes"))
-    counts = lines.groupBy(F.col("archive_file").alias("file_name")).agg(F.count(F.lit(1)).alias("line_count"))
+    wanted = [r.file_name for r in expected.select("file_name").collect()]
+    counts = lines.filter(F.col("archive_file").isin(wanted)).groupBy(F.col("archive_file").alias("file_name")).agg(F.count(F.lit(1)).alias("line_count"))
     joined = expected.join(sizes, "file_name", "left").join(counts, "file_name", "left")
     status = (
         F.when(F.col("size_bytes").isNull(), F.lit("missing"))
@@ -175,13 +177,13 @@ def stage_hourly(events: DataFrame, staging_dir: str) -> None:
     """Write events as gzip JSON lines, one folder per archive hour (``archive_file=<name>``).
 
     ``staging_dir`` must be a new folder: each run stages into its own folder
-    instead of clearing an old one.  Rows are clustered by hour so each hour
-    is written by as few tasks as its size needs.
+    instead of clearing an old one.  Rows are gathered by hour, and large
+    hours are split, so each hour is written by as few tasks as its size needs.
     """
     cols = [c for c in EVENT_FIELDS if c in events.columns]
     (
         events.select(*cols, "archive_file")
-        .repartition("archive_file")
+        .hint("rebalance", "archive_file")
         .write.mode("errorifexists")
         .partitionBy("archive_file")
         .option("compression", "gzip")

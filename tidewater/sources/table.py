@@ -13,14 +13,16 @@ A commit writes only the partitions it changes into a fresh folder, then
 points those catalog partitions at it and drops partitions it emptied.
 Untouched partitions keep their files.  Nothing is deleted, so an older
 location stays readable for as long as retention keeps it, and a crashed job
-leaves the previous content in place.  One writer at a time is assumed; the
-history is written before the live table, so the live table can always be
-rebuilt from it.
+leaves the previous content in place.  One writer at a time is assumed.  The
+commit's history partition is registered last, as the sign of completion: a
+commit that broke off is not in the history, and running it again gives what
+one clean run gives.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -117,7 +119,7 @@ class EventTable:
 
     def _partitions(self, name: str) -> list[str | None]:
         rows = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        values = [r[0].split("=", 1)[1] for r in rows]
+        values = [unquote(r[0].split("=", 1)[1]) for r in rows]
         return [None if v == NULL_PARTITION else v for v in values]
 
     def _location(self, name: str, column: str, value: str | None) -> str:
@@ -129,15 +131,17 @@ class EventTable:
         return f"PARTITION (`{column}` = {_lit(NULL_PARTITION if value is None else value)})"
 
     def _repoint(self, name: str, column: str, locations: dict) -> None:
-        """Point partitions at new folders (value -> folder) or drop them (value -> None), in two statements.
+        """Point partitions at new folders (value -> folder) or drop them (value -> None).
 
-        Partitions that already exist are dropped and re-added; between the two
-        statements a reader may miss them, which is the price of not having a
-        table format (one writer, no snapshot isolation).
+        A partition that exists changes its location in one statement, so it is
+        never missing; the statements together are not atomic.
         """
         existing = set(self._partitions(name))
-        drop = [v for v in locations if v in existing]
-        add = [(v, loc) for v, loc in locations.items() if loc is not None]
+        drop = [v for v, loc in locations.items() if loc is None and v in existing]
+        add = [(v, loc) for v, loc in locations.items() if loc is not None and v not in existing]
+        for value, loc in locations.items():
+            if loc is not None and value in existing:
+                self.spark.sql(f"ALTER TABLE {name} {self._spec(column, value)} SET LOCATION {_lit(loc)}")
         if drop:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(self._spec(column, v) for v in drop))
         if add:
@@ -184,7 +188,7 @@ class EventTable:
         table = cls(spark, name, root, partition_by)
         rows = table._order(rows)
         data = f"{table.root}/data/{table._tag('initial')}"
-        rows.write.partitionBy(partition_by).parquet(data)
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(data)
         table._create(name, rows.schema, partition_by, data)
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         table._write_history(as_versions(rows))
@@ -212,8 +216,12 @@ class EventTable:
             if part not in schema.fieldNames():
                 schema = T.StructType(schema.fields + [old[part]])
             locations = {v: self._location(name, part, v) for v in self._partitions(name)}
+            kept = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r[0].startswith("tidewater.")}
             root_location = [r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"][0]
             self._create(name, schema, part, root_location)
+            if kept:
+                listed = ", ".join(f"{_lit(key)} = {_lit(value)}" for key, value in kept.items())
+                self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({listed})")
             for value, loc in locations.items():
                 spec = _lit(NULL_PARTITION if value is None else value)
                 self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{part}` = {spec}) LOCATION {_lit(loc)}")
@@ -223,7 +231,7 @@ class EventTable:
     def _commit(
         self, rows: DataFrame, affected: list[str], history: DataFrame, commit: str, present: set | None = None
     ) -> None:
-        """Record ``history`` under ``commit``, then replace the ``affected`` partitions with ``rows``.
+        """Replace the ``affected`` partitions with ``rows``, then register ``history`` under ``commit``.
 
         ``present`` names the affected values that still hold rows, when the
         caller already knows them; otherwise they are read back from the
@@ -233,10 +241,13 @@ class EventTable:
         hist_cols = [f.name for f in self.spark.table(self.history_name).schema.fields if f.name != COMMIT_COL]
         history = history.withColumn(OP, F.coalesce(F.col(OP), F.lit(UPSERT))) if OP in history.columns else history.withColumn(OP, F.lit(UPSERT))
         conform(history, T.StructType([self.spark.table(self.history_name).schema[c] for c in hist_cols])).write.parquet(location)
+        if affected:
+            self._replace(rows, affected, commit, present)
         self._repoint(self.history_name, COMMIT_COL, {commit: location})
         self.spark.catalog.refreshTable(self.history_name)
-        if not affected:
-            return
+
+    def _replace(self, rows: DataFrame, affected: list[str], commit: str, present: set | None) -> None:
+        """Write the ``affected`` partitions anew and point the live table at them."""
         data = f"{self.root}/data/{self._tag(commit)}"
         live_cols = [f.name for f in self.spark.table(self.name).schema.fields]
         part = F.col(self.partition_by)
@@ -267,7 +278,9 @@ class EventTable:
         target = evolve_schema(self.content_schema(), T.StructType([f for f in batch.schema.fields if f.name in EVENT_FIELDS]))
         self._evolve(target)
         schema = stored_schema(target)
-        current = conform(self.read(), schema).withColumn("_incoming", F.lit(False))
+        # Rows of this very commit come from a run that broke off; the batch brings them again.
+        earlier = self.read().filter(~F.col(COMMIT_COL).eqNullSafe(commit))
+        current = conform(earlier, schema).withColumn("_incoming", F.lit(False))
         incoming = conform(batch.withColumn(COMMIT_COL, F.lit(commit)), schema).withColumn("_incoming", F.lit(True))
         both = current.unionByName(incoming)
         keyed = both.filter(F.col(self.key).isNotNull()).withColumn(TIE, row_hash(both, exclude=["_incoming"]))
@@ -318,17 +331,17 @@ class EventTable:
     def erase(self, requests: DataFrame, commit: str) -> bool:
         """Erase every row of the requested logins from the live table and from the whole history.
 
-        The live change is a delete commit (markers for the erased keys); the
-        history is then rewritten without any version of those logins, so no
-        readable snapshot holds them.  Raw staged files are not touched.
+        The history is rewritten without any version of those logins, so no
+        readable snapshot holds them; the live change is then a delete commit
+        (markers for the erased keys).  Raw staged files are not touched.
         """
         if self.has_commit(commit):
             return False
+        self._write_history(erase_logins(self.history(), requests))
         current = self.read()
         doomed = erased_rows(current, requests)
         affected = [r[0] for r in doomed.select(self.partition_by).distinct().collect()]
         self._commit(erase_logins(current, requests), affected, delete_markers(doomed, commit), commit)
-        self._write_history(erase_logins(self.history(), requests))
         return True
 
     def rewrite_history(self, kept: DataFrame) -> None:
@@ -340,8 +353,8 @@ class EventTable:
         """Merge small files when ``every`` commits have passed since the last compaction.
 
         Partitions with more than one file under ``target_bytes`` are rewritten
-        into ``max(1, total // target_bytes)`` files, so all files but at most one
-        reach the target.  Rows and commit times are unchanged; the history and
+        into as many files as leave each half as large again as the target, since
+        rows are dealt by hash and files differ in size.  Rows and commit times are unchanged; the history and
         older file locations stay readable.
         """
         props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
@@ -355,12 +368,13 @@ class EventTable:
             F.sum("s").alias("bytes"), F.count_if(F.col("s") < target_bytes).alias("small")
         )
         plan = sizes.filter(F.col("small") > 1).select(
-            self.partition_by, F.greatest(F.lit(1), F.floor(F.col("bytes") / target_bytes)).cast("int").alias("_files")
+            self.partition_by, F.greatest(F.lit(1), F.floor(F.col("bytes") / (1.5 * target_bytes))).cast("int").alias("_files")
         ).collect()
         if plan:
             files_per = {r[0]: r[1] for r in plan}
             buckets = self.spark.createDataFrame(list(files_per.items()), f"`{self.partition_by}` string, _files int")
-            rows = live.join(F.broadcast(buckets), self.partition_by)
+            buckets = buckets.withColumnRenamed(self.partition_by, "_value")
+            rows = live.join(F.broadcast(buckets), live[self.partition_by].eqNullSafe(F.col("_value"))).drop("_value")
             rows = rows.withColumn("_bucket", F.pmod(row_hash(live), F.col("_files")))
             shaped = rows.repartition(sum(files_per.values()), self.partition_by, "_bucket").drop("_files", "_bucket")
             self._rewrite(shaped, list(files_per))

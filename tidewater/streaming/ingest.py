@@ -14,20 +14,19 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import commit_instant
 from tidewater.operators.quality import quality_gate
-from tidewater.schema import EVENT_FIELDS, KEY
+from tidewater.schema import COMMIT_COL, EVENT_FIELDS, KEY
 from tidewater.sources import archive
 from tidewater.sources.table import EventTable, _lit
 
 log = logging.getLogger(__name__)
 
-EPOCH_PROPERTY = "tidewater.stream_epoch"
-
 
 class NoNewFiles(RuntimeError):
     """A run found no new staged file; nothing was ingested."""
@@ -37,22 +36,32 @@ def _parse_instant(text: str) -> dt.datetime:
     return dt.datetime.strptime(text[:14], "%Y%m%d%H%M%S") + dt.timedelta(milliseconds=int(text[14:17]))
 
 
-def stream_epoch(table: EventTable) -> dt.datetime:
-    """Instant from which micro-batch commits are numbered; fixed on the table at the first run."""
-    props = {r[0]: r[1] for r in table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()}
-    if EPOCH_PROPERTY in props:
-        return _parse_instant(props[EPOCH_PROPERTY])
-    commits = table.commits()
-    start = _parse_instant(commits[-1]) + dt.timedelta(seconds=1) if commits else dt.datetime(1970, 1, 1)
-    table.spark.sql(
-        f"ALTER TABLE {table.name} SET TBLPROPERTIES ({_lit(EPOCH_PROPERTY)} = {_lit(commit_instant(start))})"
-    )
-    return start
-
+def batch_commit(table: EventTable, stream: str, batch_id: int) -> str:
+    """Commit instant of a micro-batch: later than every other commit, and the same when the batch is replayed.
 
-def staged_line_stream(spark: SparkSession, staging_dir: str, max_bytes: int | None = None) -> DataFrame:
-    """Text stream over the staging folder with each line's file path and size."""
-    reader = spark.readStream.format("text")
+    The table remembers the newest batch of each stream (named by its
+    checkpoint folder) and its instant; only that batch can be replayed.
+    """
+    name = f"tidewater.stream.{zlib.crc32(stream.encode()):08x}"
+    props = {r[0]: r[1] for r in table.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect()}
+    last, _, commit = props.get(name, "").partition(" ")
+    if last != str(batch_id):
+        commits = table.commits()
+        start = _parse_instant(commits[-1]) + dt.timedelta(seconds=1) if commits else dt.datetime(1970, 1, 1)
+        commit = commit_instant(start)
+        table.spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES ({_lit(name)} = {_lit(f'{batch_id} {commit}')})")
+    return commit
+
+
+def staged_line_stream(
+    spark: SparkSession, staging_dir: str, max_bytes: int | None = None, max_file_age: str = "36500d"
+) -> DataFrame:
+    """Text stream over the staging folder with each line's file path and size.
+
+    Spark ignores files older than the newest one by ``max_file_age``; the
+    default keeps backfills and copies with old time stamps.
+    """
+    reader = spark.readStream.format("text").option("maxFileAge", max_file_age)
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     raw = reader.load(staging_dir)
@@ -76,7 +85,7 @@ def ingest_files(
     listing: DataFrame | None = None,
     min_bytes: int = archive.MIN_BYTES,
     max_bytes: int | None = None,
-    gate_now: dt.datetime | str | None = None,
+    gate: bool = False,
     fields: list[str] | None = None,
     drop_null_keys: bool = False,
 ) -> dict:
@@ -85,12 +94,12 @@ def ingest_files(
     ``listing`` (file_name, size_bytes) gives the staged size of each file;
     without it the file's own size is used.  Files under ``min_bytes`` are
     skipped.  ``max_bytes`` caps the bytes read per micro-batch (one larger
-    file may form a batch alone).  With ``gate_now`` the quality gate runs
-    after every commit and stops the run on a failed check.  Quarantined lines
+    file may form a batch alone).  With ``gate`` the quality gate checks
+    the rows of every commit, as of the end of its newest hourly file, and
+    stops the run on a failed check; a commit whose rows all lost is not checked.  Quarantined lines
     go to ``<table root>/quarantine``.  Raises :class:`NoNewFiles` when the run
     read no new file.
     """
-    epoch = stream_epoch(table)
     quarantine = f"{table.root}/quarantine"
     fields = fields or EVENT_FIELDS
     sizes = (
@@ -101,22 +110,26 @@ def ingest_files(
     stats = {"batches": 0, "files": 0, "lines": 0}
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        commit = batch_commit(table, checkpoint, batch_id)
         lines = _lines(batch)
         if sizes is not None:
-            lines = lines.join(F.broadcast(sizes), "archive_file", "left").withColumn("file_size", F.col("_staged_size"))
+            lines = lines.join(sizes, "archive_file", "left").withColumn("file_size", F.col("_staged_size"))
         lines = lines.filter(F.coalesce(F.col("file_size") >= min_bytes, F.lit(False))).persist()
         try:
             bad = lines.filter(~archive.is_json_object(F.col("line"))).select(
                 "archive_file", "line_no", "line", F.lit(batch_id).alias("batch_id")
             )
-            bad.write.mode("append").parquet(quarantine)
+            if not table.has_commit(commit):
+                bad.write.mode("append").parquet(quarantine)
             events = archive.events_only(archive.parse_events(lines)).select(*fields)
             if drop_null_keys:
                 events = events.filter(F.col(KEY).isNotNull())
-            commit = commit_instant(epoch + dt.timedelta(seconds=batch_id))
             table.upsert(events, commit)
-            if gate_now is not None:
-                quality_gate(spark, table.read(), gate_now, fail=True)
+            own = table.read().filter(F.col(COMMIT_COL) == commit)
+            if gate and not own.isEmpty():
+                hour = F.to_timestamp(F.substring_index("archive_file", ".", 1), "yyyy-MM-dd-H")
+                end = lines.agg(F.date_format(F.max(hour) + F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
+                quality_gate(spark, own, end, fail=True)
             counted = lines.agg(F.count_distinct("archive_file"), F.count(F.lit(1))).first()
             stats["batches"] += 1
             stats["files"] += counted[0]

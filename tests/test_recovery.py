@@ -1,5 +1,6 @@
 """Commits that break off, compaction, retention and files that arrive late, on small made-up tables."""
 
+import datetime as dt
 import gzip
 import json
 import os
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tests.conftest import data_dir
+from tidewater.plans import ingest
 from tidewater.schema import EVENT_SCHEMA
 from tidewater.session import fresh_dir
 from tidewater.sources import archive
@@ -109,3 +112,9 @@ def test_streaming_ingest_reads_each_file_once_however_old(spark, tmp_path):
         run()
     assert table.read().filter("id like '%-%'").count() == 16
     assert table.commits() == sorted(table.commits()) and len(table.commits()) == 6
+
+
+def test_consecutive_days_pass_and_repeat_without_change(spark):
+    found = ingest.run_pipeline(spark, data_dir("sf0.001"), [dt.datetime(2024, 3, 10), dt.datetime(2024, 3, 20)]).collect()
+    assert [(r.outcome, r.rerun_changes) for r in found] == [("passed", 0), ("not staged", 0)]
+    assert found[0].committed_rows > 0 and found[1].committed_rows == 0 and found[0].table_rows == found[1].table_rows

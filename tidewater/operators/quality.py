@@ -29,6 +29,10 @@ CHECKS = ("volume", "key_present", "key_unique", "freshness", "partition_diversi
 class QualityGateFailed(RuntimeError):
     """A quality check failed; the message names the first failed check."""
 
+    def __init__(self, message: str, check: str) -> None:
+        super().__init__(message)
+        self.check = check
+
 
 def latest_batch_of(rows: DataFrame) -> DataFrame:
     """Rows of the newest commit; raises on an empty table."""
@@ -119,6 +123,6 @@ def quality_gate(
         first = failed[0]
         message = f"check {first.position} ({first.check}) failed: observed {first.observed}"
         if fail:
-            raise QualityGateFailed(message)
+            raise QualityGateFailed(message, first.check)
         log.error("quality gate: %s", message)
     return spark.createDataFrame(report, "position int, check string, observed string, passed boolean")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import commit_instant, event_time, to_utc, utc_value
 from tidewater.operators import charts, flat
 from tidewater.operators.merge import latest_per_key
-from tidewater.operators.quality import quality_gate
+from tidewater.operators.quality import QualityGateFailed, quality_gate
 from tidewater.plans.common import stored_table
-from tidewater.plans.quality import require_rows
+from tidewater.plans.quality import NoNewRecords, require_rows
 from tidewater.schema import COMMIT_COL
 from tidewater.session import fresh_dir
 from tidewater.sources import archive
@@ -157,3 +158,64 @@ def rebuild_from_raw(spark: SparkSession, root: str, files: list[str] | None = N
     commit = commit_instant(last_hour + dt.timedelta(hours=1))
     table = rebuild(spark, old.name, chosen, fresh_dir(spark, "rebuilt"), commit)
     return table.read().select("id", "type", "created_at", F.col("actor.login").alias("actor_login"))
+
+
+def _row_hashes(table: EventTable, purpose: str) -> DataFrame:
+    """How often each row of the table occurs, by hash, written so that later commits don't change it."""
+    rows = table.read()
+    where = fresh_dir(table.spark, purpose)
+    counts = rows.groupBy(F.xxhash64(*rows.columns).alias("row")).agg(F.count("*").alias("times"))
+    counts.write.parquet(where)
+    return table.spark.read.schema(counts.schema).parquet(where)
+
+
+def _changed_rows(before: DataFrame, after: DataFrame) -> int:
+    """Rows added or removed between two states; an altered row counts as one of each."""
+    both = before.withColumnRenamed("times", "old").join(after, "row", "full")
+    difference = F.abs(F.coalesce("old", F.lit(0)) - F.coalesce("times", F.lit(0)))
+    return both.agg(F.coalesce(F.sum(difference), F.lit(0))).first()[0]
+
+
+def _outcome(run: Callable[[], object]) -> str:
+    """What became of one daily run: ``passed``, the failed check, or why nothing was committed."""
+    try:
+        run()
+    except archive.NothingStaged:
+        return "not staged"
+    except archive.UnreadableLines:
+        return "bad line"
+    except NoNewRecords:
+        return "no new rows"
+    except QualityGateFailed as failure:
+        return failure.check
+    return "passed"
+
+
+def run_days(spark: SparkSession, table: EventTable, lines: DataFrame, listing: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Run `daily_ingest` once for each run time, repeat it at once, and report each run.
+
+    A failed day is logged with its cause; later days still run.
+    """
+    report = []
+    for now in runs:
+        commit = commit_instant(now)
+        run = lambda now=now, commit=commit: daily_ingest(spark, table, lines, listing, now, commit)
+        outcome = _outcome(run)
+        if outcome != "passed":
+            log.error("daily run of %s: %s", now, outcome)
+        before = _row_hashes(table, "before-rerun")
+        rows = table.read()
+        committed, total = rows.agg(F.count_if(F.coalesce(F.col(COMMIT_COL) == commit, F.lit(False))), F.count("*")).first()
+        staged = archive.staging_coverage(spark, listing, lines, now).filter("status = 'staged'").count()
+        _outcome(run)
+        changes = _changed_rows(before, _row_hashes(table, "after-rerun"))
+        report.append((now.strftime("%Y-%m-%d %H:%M:%S"), commit, staged, committed, total, outcome, changes))
+    schema = "run_at string, commit_time string, staged_files long, committed_rows long, table_rows long, outcome string, rerun_changes long"
+    return spark.createDataFrame(report, schema).withColumn("run_at", F.to_timestamp("run_at"))
+
+
+def run_pipeline(spark: SparkSession, root: str, runs: list[dt.datetime] | None = None) -> DataFrame:
+    """The daily job over consecutive days of the published archive, each day repeated to show that nothing changes."""
+    runs = runs or [dt.datetime(2024, 3, day) for day in range(10, 14)]
+    lines, listing = read_table(spark, root, "published_lines"), read_table(spark, root, "published_files")
+    return run_days(spark, stored_table(spark, root, "daily-runs"), lines, listing, runs)

@@ -17,6 +17,11 @@ def event_time(created_at: Column) -> Column:
     return created_at.try_cast("timestamp")
 
 
+def event_date(created_at: Column) -> Column:
+    """UTC day ``yyyy-MM-dd`` of an event time; null for a null or unreadable one."""
+    return F.date_format(event_time(created_at), "yyyy-MM-dd")
+
+
 def day_name(ts: Column) -> Column:
     """Weekday label ``1. Mon`` .. ``7. Sun`` of a timestamp in the session zone (UTC)."""
     labels = F.array(*[F.lit(d) for d in DAY_NAMES])

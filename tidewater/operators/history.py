@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import to_utc
 from tidewater.operators.merge import TIE, latest_per_key, row_hash
-from tidewater.schema import COMMIT_COL, KEY, ORDERING
+from tidewater.schema import COMMIT_COL, KEY, OP, ORDERING
 
-OP = "op"
 UPSERT = "U"
 DELETE = "D"
 
@@ -116,16 +115,26 @@ def visibility(history: DataFrame, key: str = KEY) -> DataFrame:
     return annotated.select(cols).unionByName(nulls.select(cols))
 
 
-def visible_since(annotated: DataFrame, since: str) -> DataFrame:
-    """Versions visible at some commit at or after ``since`` (annotated by :func:`visibility`)."""
-    upsert = (F.col(OP) == UPSERT) & F.col("ever_visible")
-    seen = (F.col(COMMIT_COL) >= F.lit(since)) | F.col("visible_until").isNull() | (F.col("visible_until") > F.lit(since))
-    return annotated.filter(upsert & seen)
-
+def changes_between(history: DataFrame, since: str, until: str, key: str = KEY) -> DataFrame:
+    """Net changes from the table right after ``since`` to the table right after ``until``.
 
-def commit_list(history: DataFrame) -> list[str]:
-    """Distinct commit instants of a history, oldest first (one short row per commit reaches the driver)."""
-    return [r[0] for r in history.select(COMMIT_COL).distinct().orderBy(COMMIT_COL).collect()]
+    One row per key that differs, with ``change`` (``insert``, ``update`` or
+    ``delete``) and both versions as the structs ``old`` and ``new``; each row
+    without a key written in between is an insert.  Only keys that a commit in
+    between wrote or deleted are compared, so the rest of the history is
+    neither ranked nor joined.
+    """
+    between = history.filter((F.col(COMMIT_COL) > F.lit(since)) & (F.col(COMMIT_COL) <= F.lit(until)))
+    touched = between.select(key).filter(F.col(key).isNotNull()).distinct()
+    versions = history.join(touched, key, "left_semi").select(history.columns)
+    state = lambda commit, name: snapshot_as_of(versions, commit, key).select(key, F.struct("*").alias(name))
+    both = state(since, "old").join(state(until, "new"), key, "full")
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    same = F.col(f"old.{COMMIT_COL}").eqNullSafe(F.col(f"new.{COMMIT_COL}"))
+    keyed = both.filter(~same).select(key, change.alias("change"), "old", "new")
+    added = between.filter(F.col(key).isNull() & (F.col(OP) == UPSERT)).drop(OP)
+    row = F.struct("*")
+    return keyed.unionByName(added.select(key, F.lit("insert").alias("change"), F.lit(None).cast(keyed.schema["old"].dataType).alias("old"), row.alias("new")))
 
 
 def retain_commits(annotated: DataFrame, commits: list[str], n: int = 5) -> DataFrame:

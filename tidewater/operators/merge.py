@@ -19,14 +19,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.schema import COMMIT_COL, KEY, ORDERING
+from tidewater.schema import COMMIT_COL, EVENT_DATE, KEY, OP, ORDERING
 
 TIE = "_tie"
 
 
-def row_hash(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    """A deterministic 64-bit hash of a row's columns, the last tie-breaker between versions."""
-    return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
+def row_hash(df: DataFrame) -> Column:
+    """A deterministic 64-bit hash of a row's content, the last tie-breaker between versions.
+
+    Columns that only label rows (derived, or named with a leading underscore)
+    are left out, so the live table and its history pick the same version.
+    """
+    return F.xxhash64(*[F.col(c) for c in df.columns if c not in (OP, EVENT_DATE) and not c.startswith("_")])
 
 
 def version_order(commit_col: str | None = COMMIT_COL, ordering: str = ORDERING) -> list[Column]:

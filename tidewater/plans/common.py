@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import commit_instant
 from tidewater.operators.evolution import conform, evolve_schema
 from tidewater.operators.history import as_versions, combine, delete_markers
-from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL, EVENT_FIELDS, stored_schema
+from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL, EVENT_FIELDS, PARTITION, stored_schema
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import EventTable
 from tidewater.session import fresh_dir
@@ -70,15 +71,17 @@ def commit_sequence(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return sorted(ups + dels)
 
 
-def stored_table(spark: SparkSession, root: str, purpose: str) -> EventTable:
+def stored_table(spark: SparkSession, root: str, purpose: str, partition_by: str = PARTITION) -> EventTable:
     """A new catalog table holding the stored activity rows, in a fresh folder."""
     where = fresh_dir(spark, purpose)
     name = "events_" + where.rsplit("-", 1)[-1]
-    return EventTable.create(spark, name, where, read_table(spark, root, "activity"))
+    return EventTable.create(spark, name, where, read_table(spark, root, "activity"), partition_by)
 
 
-def replay(table: EventTable, spark: SparkSession, root: str, until: str | None = None) -> EventTable:
-    """Apply the incoming upsert and delete commits to ``table`` in order, up to ``until``."""
+def replay(
+    table: EventTable, spark: SparkSession, root: str, until: str | None = None, upkeep: Callable[[EventTable], object] | None = None
+) -> EventTable:
+    """Apply the incoming upsert and delete commits to ``table`` in order, up to ``until``, each followed by ``upkeep``."""
     batches = read_table(spark, root, "event_batches")
     deletes = read_table(spark, root, "event_deletes")
     for commit, kind in commit_sequence(spark, root):
@@ -88,4 +91,6 @@ def replay(table: EventTable, spark: SparkSession, root: str, until: str | None
             table.upsert(batches.filter(F.col(BATCH_COMMIT_COL) == commit).drop(BATCH_COMMIT_COL), commit)
         else:
             table.delete(deletes.filter(F.col(BATCH_COMMIT_COL) == commit), commit)
+        if upkeep:
+            upkeep(table)
     return table

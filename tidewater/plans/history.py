@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import history as h
 from tidewater.operators.merge import erase_logins
-from tidewater.plans.common import after, candidate_history, commit_sequence, parse_commit, stored_table
+from tidewater.plans.common import after, candidate_history, commit_sequence, parse_commit, replay, stored_table
 from tidewater.schema import COMMIT_COL, EVENT_FIELDS
 from tidewater.sources.dataset import read_table
+from tidewater.sources.table import EventTable
+
+log = logging.getLogger(__name__)
 
 
 def snapshot_as_of(spark: SparkSession, root: str, commit: str | None = None) -> DataFrame:
@@ -63,3 +67,44 @@ def erase_from_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     requests = read_table(spark, root, "erasure_requests")
     clean = erase_logins(kept, requests)
     return _rewritten(spark, root, clean, requests).select("id", COMMIT_COL, h.OP, F.col("actor.login").alias("actor_login"))
+
+
+def changes_between_commits(spark: SparkSession, root: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Net row changes between two commits (default: the first and the last of the incoming sequence)."""
+    sequence = [c for c, _ in commit_sequence(spark, root)]
+    changes = h.changes_between(candidate_history(spark, root).drop("_stored"), since or sequence[0], until or sequence[-1])
+    return changes.select(
+        "id", "change", "new.type", F.col("old.type").alias("previous_type"), "new.created_at", f"new.{COMMIT_COL}",
+        F.col("new.actor.login").alias("actor_login"),
+    )
+
+
+def restore_table(spark: SparkSession, root: str, commit: str | None = None) -> DataFrame:
+    """Apply all commits, then go back to the table right after ``commit`` (default: the last but one)."""
+    table = replay(stored_table(spark, root, "restore"), spark, root)
+    table.restore(commit or table.commits()[-2])
+    return table.read().select(
+        "id", "type", "created_at", COMMIT_COL, F.col("actor.login").alias("actor_login"), F.col("payload.action").alias("action"),
+        F.col("payload.number").cast("bigint").alias("number"), F.col("payload.pull_request.merged").alias("merged"),
+    )
+
+
+def maintain(table: EventTable, retained: int = 5, merge_every: int = 4) -> None:
+    """Upkeep after a commit: keep ``retained`` commits readable, merge small files, delete superseded ones."""
+    table.retain(retained)
+    table.compact(every=merge_every)
+    log.info("%s: deleted %d files of %d bytes", table.name, *table.purge())
+
+
+def maintain_table(spark: SparkSession, root: str, retained: int = 5, merge_every: int = 4) -> DataFrame:
+    """Apply all commits, each followed by upkeep, and count the rows of every snapshot that is still readable."""
+    table = replay(stored_table(spark, root, "upkeep"), spark, root, upkeep=lambda t: maintain(t, retained, merge_every))
+    history = table.history()
+    own = F.count_if(F.col(COMMIT_COL) == F.col("commit"))
+    counts = [
+        h.snapshot_as_of(history, commit).withColumn("commit", F.lit(commit)).agg(
+            F.lit(commit).alias(COMMIT_COL), F.count("*").alias("snapshot_rows"), own.alias("written_rows")
+        )
+        for commit in table.commits()[-retained:]
+    ]
+    return h.combine(*counts)

@@ -59,6 +59,12 @@ def audit_coverage(report: DataFrame) -> list[str]:
     return staged
 
 
+def backfill_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per published hourly file, how many of its events the stored table lacks or holds only in an older version."""
+    tables = (read_table(spark, root, name) for name in ("published_files", "published_lines", "activity"))
+    return archive.backfill_audit(*tables)
+
+
 def stage_hourly_window(spark: SparkSession, root: str, now: dt.datetime | str | None = None) -> DataFrame:
     """Stage one 24-hour window of stored events as gzip JSON lines, one folder per hour, and read it back.
 

@@ -13,7 +13,7 @@ from tidewater.operators import merge
 from tidewater.operators.history import newest_commit
 from tidewater.operators.lookups import sample_events
 from tidewater.plans.common import after, batch_commits, parse_commit, replay, stored_table
-from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL
+from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL, EVENT_DATE
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import EventTable
 
@@ -124,3 +124,9 @@ def replay_commits(spark: SparkSession, root: str) -> DataFrame:
     """Apply all upsert and delete commits in order, keeping history for time travel."""
     table = replay(stored_table(spark, root, "replay"), spark, root)
     return table.read().select("id", "type", "created_at", COMMIT_COL)
+
+
+def upsert_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """All upsert and delete commits applied to a table kept by UTC event day, where a commit rewrites few days."""
+    table = replay(stored_table(spark, root, "by-day", EVENT_DATE), spark, root)
+    return table.read().select("id", "type", "created_at", COMMIT_COL, EVENT_DATE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.time import event_time
+from tidewater.functions.time import event_date
 from tidewater.operators.evolution import evolve_schema, schema_change_report
 from tidewater.plans.common import content_schema, stored_table
 from tidewater.plans.mutations import upserted_table
@@ -15,9 +15,6 @@ from tidewater.session import fresh_dir
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import register_table as publish
 
-#: Folder name Spark gives rows whose partition value is null.
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def write_by_type_to(events: DataFrame, path: str, partition_by: str = "type") -> DataFrame:
     """Write events as Parquet with one folder per ``type`` value; returns the folder read back."""
@@ -27,7 +24,7 @@ def write_by_type_to(events: DataFrame, path: str, partition_by: str = "type") -
 
 def write_by_date_to(events: DataFrame, path: str) -> DataFrame:
     """Write events partitioned by the UTC day of ``created_at`` (``yyyy-MM-dd``); null days share one folder."""
-    dated = events.withColumn("event_date", F.date_format(event_time(F.col("created_at")), "yyyy-MM-dd"))
+    dated = events.withColumn("event_date", event_date(F.col("created_at")))
     dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return dated.sparkSession.read.schema(dated.schema).parquet(path).select(*dated.columns)
 

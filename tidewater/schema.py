@@ -55,6 +55,12 @@ KEY = "id"
 ORDERING = "created_at"
 PARTITION = "type"
 
+#: Column of the change history that tells versions from delete markers.
+OP = "op"
+
+#: Partition column of tables kept by UTC event day, derived from ``created_at``.
+EVENT_DATE = "event_date"
+
 #: Format of commit instants.
 COMMIT_FORMAT = "yyyyMMddHHmmssSSS"
 

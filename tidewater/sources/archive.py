@@ -157,6 +157,29 @@ def staging_coverage(
     ).orderBy("hour_start")
 
 
+def backfill_audit(listing: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per listed file: its lines and distinct events, and how many events are missing, outdated or current in ``stored``.
+
+    An event is outdated when the file has a greater ``created_at`` than any
+    stored row of its id.  Unreadable lines and lines without an id only count
+    as lines.  Both sides are reduced to one row per id before they are joined.
+    """
+    newest = F.max("created_at")
+    events = parse_events(lines).filter("id is not null").groupBy("archive_file", "id").agg(newest.alias("published_at"))
+    known = stored.filter("id is not null").groupBy("id").agg(newest.alias("stored_at"), F.lit(True).alias("known"))
+    newer = F.col("published_at").isNotNull() & (F.col("stored_at").isNull() | (F.col("published_at") > F.col("stored_at")))
+    state = F.when(F.col("known").isNull(), "missing").when(newer, "outdated").otherwise("current")
+    states = events.join(known, "id", "left").withColumn("state", state)
+    names = ["missing", "outdated", "current"]
+    counts = states.groupBy("archive_file").agg(
+        F.count("*").alias("events"), *(F.count_if(F.col("state") == name).alias(f"{name}_events") for name in names)
+    )
+    sizes = lines.groupBy("archive_file").agg(F.count("*").alias("lines"))
+    per_file = listing.select("file_name", F.col("file_name").alias("archive_file"))
+    found = per_file.join(sizes, "archive_file", "left").join(counts, "archive_file", "left")
+    return found.select("file_name", *(F.coalesce(n, F.lit(0)).alias(n) for n in ("lines", "events", *(f"{n}_events" for n in names))))
+
+
 class NothingStaged(RuntimeError):
     """No hour of the window is staged; the run stops before ingesting."""
 

@@ -11,9 +11,8 @@ Layout below the table's root folder:
 
 A commit writes only the partitions it changes into a fresh folder, then
 points those catalog partitions at it and drops partitions it emptied.
-Untouched partitions keep their files.  Nothing is deleted, so an older
-location stays readable for as long as retention keeps it, and a crashed job
-leaves the previous content in place.  One writer at a time is assumed.  The
+Untouched partitions keep their files, and a crashed job leaves the previous
+content in place.  Superseded files stay until :meth:`EventTable.purge`.  One writer at a time is assumed.  The
 commit's history partition is registered last, as the sign of completion: a
 commit that broke off is not in the history, and running it again gives what
 one clean run gives.
@@ -25,18 +24,20 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators.evolution import conform, evolve_schema
-from tidewater.operators.history import OP, UPSERT, as_versions, delete_markers
-from tidewater.operators.merge import TIE, erase_logins, erased_rows, row_hash, update_rows, version_order
-from tidewater.schema import COMMIT_COL, EVENT_FIELDS, KEY, PARTITION, stored_schema
+from tidewater.functions.time import event_date
+from tidewater.operators.history import UPSERT, as_versions, delete_markers, retain_commits, snapshot_as_of, visibility
+from tidewater.operators.merge import TIE, erase_logins, erased_rows, latest_per_key, row_hash, update_rows, version_order
+from tidewater.schema import COMMIT_COL, EVENT_DATE, EVENT_FIELDS, KEY, OP, ORDERING, PARTITION
 from tidewater.session import use_utc
-from pyspark.sql import Window
 
 COMPACTED_AT = "tidewater.compacted_at"
+#: Set once no key has two live rows; upserts and deletes keep it so.
+SINGLE_KEYS = "tidewater.single_keys"
 
 #: Name Spark uses for the folder and catalog partition of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -90,6 +91,8 @@ class EventTable:
     """A keyed event table in the catalog, with its change history.
 
     ``name`` is the catalog name, ``root`` a folder that this table owns.
+    ``partition_by`` is an event field or ``event_date``, the UTC day of the
+    event, which is derived from ``created_at``; unreadable times share one folder.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str, partition_by: str = PARTITION, key: str = KEY):
@@ -98,6 +101,7 @@ class EventTable:
         self.root = root.rstrip("/")
         self.partition_by = partition_by
         self.key = key
+        self._made: list[str] = []
         use_utc(spark)
 
     # ------------------------------------------------------------------ catalog
@@ -105,8 +109,20 @@ class EventTable:
     def history_name(self) -> str:
         return f"{self.name}_history"
 
-    def _tag(self, what: str) -> str:
-        return f"{what}-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, what: str) -> str:
+        folder = f"{self.root}/{what}-{uuid.uuid4().hex[:12]}"
+        self._made.append(folder)
+        return folder
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition column."""
+        return rows.withColumn(EVENT_DATE, event_date(F.col(ORDERING))) if self.partition_by == EVENT_DATE else rows
+
+    def _properties(self) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+
+    def _set_property(self, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
 
     def _create(self, name: str, schema: T.StructType, partition_col: str, location: str) -> None:
         cols = T.StructType([f for f in schema.fields if f.name != partition_col])
@@ -186,16 +202,16 @@ class EventTable:
         recorded in the history as a version written at its own commit.
         """
         table = cls(spark, name, root, partition_by)
-        rows = table._order(rows)
-        data = f"{table.root}/data/{table._tag('initial')}"
+        rows = table._order(table._placed(rows))
+        data = table._new_folder("data/initial")
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(data)
         table._create(name, rows.schema, partition_by, data)
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        table._write_history(as_versions(rows))
+        table._write_history(as_versions(rows.select(*EVENT_FIELDS, COMMIT_COL)))
         return table
 
     def _write_history(self, history: DataFrame) -> None:
-        location = f"{self.root}/{self._tag('history')}"
+        location = self._new_folder("history")
         history = self._order(history)
         history.write.partitionBy(COMMIT_COL).parquet(location)
         self._create(self.history_name, history.schema, COMMIT_COL, location)
@@ -228,38 +244,29 @@ class EventTable:
             self.spark.catalog.refreshTable(name)
 
     # ------------------------------------------------------------------ commits
-    def _commit(
-        self, rows: DataFrame, affected: list[str], history: DataFrame, commit: str, present: set | None = None
-    ) -> None:
-        """Replace the ``affected`` partitions with ``rows``, then register ``history`` under ``commit``.
-
-        ``present`` names the affected values that still hold rows, when the
-        caller already knows them; otherwise they are read back from the
-        written folder names.
-        """
-        location = f"{self.root}/{self._tag('history')}/{COMMIT_COL}={commit}"
+    def _commit(self, rows: DataFrame, affected: list[str | None], history: DataFrame, commit: str) -> None:
+        """Replace the ``affected`` partitions with ``rows``, then register ``history`` under ``commit``."""
+        location = f"{self._new_folder('history')}/{COMMIT_COL}={commit}"
         hist_cols = [f.name for f in self.spark.table(self.history_name).schema.fields if f.name != COMMIT_COL]
         history = history.withColumn(OP, F.coalesce(F.col(OP), F.lit(UPSERT))) if OP in history.columns else history.withColumn(OP, F.lit(UPSERT))
         conform(history, T.StructType([self.spark.table(self.history_name).schema[c] for c in hist_cols])).write.parquet(location)
         if affected:
-            self._replace(rows, affected, commit, present)
+            self._replace(rows.filter(self._within(affected)), affected, f"data/{commit}")
         self._repoint(self.history_name, COMMIT_COL, {commit: location})
         self.spark.catalog.refreshTable(self.history_name)
 
-    def _replace(self, rows: DataFrame, affected: list[str], commit: str, present: set | None) -> None:
-        """Write the ``affected`` partitions anew and point the live table at them."""
-        data = f"{self.root}/data/{self._tag(commit)}"
-        live_cols = [f.name for f in self.spark.table(self.name).schema.fields]
+    def _within(self, values: list[str | None]) -> Column:
+        """Whether a row lies in one of these partitions."""
         part = F.col(self.partition_by)
-        chosen = part.isin([v for v in affected if v is not None])
-        if None in affected:
-            chosen = chosen | part.isNull()
-        out = rows.filter(chosen).select(*live_cols)
+        chosen = part.isin([v for v in values if v is not None])
+        return chosen | part.isNull() if None in values else chosen
+
+    def _replace(self, rows: DataFrame, affected: list[str | None], folder: str) -> None:
+        """Write ``rows`` and point the ``affected`` partitions at them; those without a row are dropped."""
+        data = self._new_folder(folder)
+        out = rows.select(*[f.name for f in self.spark.table(self.name).schema.fields])
         out.write.partitionBy(self.partition_by).parquet(data)
-        if present is None:
-            # Partition values that received rows: read back from the folder names.
-            written = self.spark.read.schema(out.schema).parquet(data)
-            present = {r[0] for r in written.select(self.partition_by).distinct().collect()}
+        present = {r[0] for r in self.spark.read.schema(out.schema).parquet(data).select(self.partition_by).distinct().collect()}
         self._repoint(self.name, self.partition_by, {
             value: (f"{data}/{self.partition_by}={_folder(value)}" if value in present else None) for value in affected
         })
@@ -269,39 +276,39 @@ class EventTable:
         """Apply one batch as keyed upserts under ``commit``; False when that commit was already applied.
 
         Every key's winning version among stored and incoming rows is kept; the
-        history records the incoming versions that won.  Only partitions that
-        gain or lose a row are rewritten - the old and the new type of a moved
-        key included - and untouched rows keep their commit time.
+        history records the incoming versions that won.  Only stored rows with a
+        key of the batch are ranked (the first upsert also settles keys stored
+        twice).  Only partitions that gain or lose a row are rewritten, the old
+        and the new one of a moved key included, and their other rows are copied.
         """
         if self.has_commit(commit):
             return False
         target = evolve_schema(self.content_schema(), T.StructType([f for f in batch.schema.fields if f.name in EVENT_FIELDS]))
         self._evolve(target)
-        schema = stored_schema(target)
         # Rows of this very commit come from a run that broke off; the batch brings them again.
-        earlier = self.read().filter(~F.col(COMMIT_COL).eqNullSafe(commit))
-        current = conform(earlier, schema).withColumn("_incoming", F.lit(False))
-        incoming = conform(batch.withColumn(COMMIT_COL, F.lit(commit)), schema).withColumn("_incoming", F.lit(True))
-        both = current.unionByName(incoming)
-        keyed = both.filter(F.col(self.key).isNotNull()).withColumn(TIE, row_hash(both, exclude=["_incoming"]))
+        stored = self.read().filter(~F.col(COMMIT_COL).eqNullSafe(commit))
+        incoming = latest_per_key(conform(self._placed(batch.withColumn(COMMIT_COL, F.lit(commit))), stored.schema), [self.key])
+        keys = incoming.select(self.key).filter(F.col(self.key).isNotNull())
+        if SINGLE_KEYS not in self._properties():
+            repeated = stored.filter(F.col(self.key).isNotNull()).groupBy(self.key).count().filter("count > 1")
+            keys = keys.union(repeated.select(self.key)).distinct()
+        matched = stored.join(keys, self.key, "left_semi").select(stored.columns)
+        both = matched.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
+        keyed = both.filter(F.col(self.key).isNotNull()).withColumn(TIE, row_hash(both))
         rank = F.row_number().over(Window.partitionBy(self.key).orderBy(*version_order()))
-        ranked = keyed.withColumn("_rn", rank).drop(TIE).unionByName(
-            both.filter(F.col(self.key).isNull()).withColumn("_rn", F.lit(1))
+        ranked = keyed.withColumn("_wins", rank == 1).drop(TIE).unionByName(
+            both.filter(F.col(self.key).isNull()).withColumn("_wins", F.lit(True))
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            changed = (F.col("_incoming") & (F.col("_rn") == 1)) | (~F.col("_incoming") & (F.col("_rn") > 1))
-            # One small aggregate (a row per partition value) says which partitions
-            # change and which of them still hold rows afterwards.
-            stats = ranked.groupBy(self.partition_by).agg(
-                F.max(changed.cast("int")).alias("changed"), F.max((F.col("_rn") == 1).cast("int")).alias("live")
-            ).filter("changed = 1").collect()
-            affected = [r[0] for r in stats]
-            present = {r[0] for r in stats if r.live == 1}
-            survivors = ranked.filter(F.col("_rn") == 1).drop("_rn", "_incoming")
-            accepted = ranked.filter(F.col("_incoming") & (F.col("_rn") == 1)).drop("_rn", "_incoming")
-            self._commit(survivors, affected, accepted, commit, present)
+            changed = F.col("_incoming") == F.col("_wins")  # a new winner, or a stored row that lost
+            affected = [r[0] for r in ranked.filter(changed).select(self.partition_by).distinct().collect()]
+            winners = ranked.filter("_wins").drop("_wins")
+            others = stored.join(keys, self.key, "left_anti").select(stored.columns)
+            accepted = winners.filter("_incoming").drop("_incoming")
+            self._commit(others.unionByName(winners.drop("_incoming")), affected, accepted, commit)
         finally:
             ranked.unpersist()
+        self._set_property(SINGLE_KEYS, "true")
         return True
 
     def delete(self, keys: DataFrame, commit: str) -> bool:
@@ -316,14 +323,23 @@ class EventTable:
         return True
 
     def update(self, ids: DataFrame, created_at: str, commit: str) -> bool:
-        """Rewrite ``created_at`` of the rows with the given keys as one commit; the row count is kept."""
+        """Rewrite ``created_at`` of the rows with the given keys as one commit; the row count is kept.
+
+        Rows stay in their partition, so a table kept by day refuses; upsert the new versions there.
+        """
+        if self.partition_by == EVENT_DATE:
+            raise ValueError("an update of created_at would move rows to another day; use upsert")
         if self.has_commit(commit):
             return False
-        marked = update_rows(self.read(), ids, created_at, commit, self.key).persist(StorageLevel.MEMORY_AND_DISK)
+        current = self.read()
+        keys = ids.select(self.key).filter(F.col(self.key).isNotNull()).distinct()
+        matched = current.join(keys, self.key, "left_semi").select(current.columns)
+        marked = update_rows(matched, keys, created_at, commit, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             affected = [r[0] for r in marked.filter("_changed").select(self.partition_by).distinct().collect()]
             history = marked.filter("_changed").drop("_changed")
-            self._commit(marked.drop("_changed"), affected, history, commit)
+            others = current.join(keys, self.key, "left_anti").select(current.columns)
+            self._commit(others.unionByName(marked.drop("_changed")), affected, history, commit)
         finally:
             marked.unpersist()
         return True
@@ -348,7 +364,71 @@ class EventTable:
         """Replace the history with ``kept`` (for retention); the live table is unchanged."""
         self._write_history(kept)
 
+    def restore(self, commit: str) -> None:
+        """Make the table as it stood right after ``commit`` live again, from the history alone.
+
+        The live table may be intact, half written or gone from the catalog.
+        Later commits leave the history last, so a restore that broke off can
+        run again, and the undone commits can be applied again.
+        """
+        if not self.has_commit(commit):
+            raise ValueError(f"commit {commit} is not in the history")
+        rows = self._order(self._placed(snapshot_as_of(self.history(), commit)))
+        if not self.spark.catalog.tableExists(self.name):
+            self._create(self.name, rows.schema, self.partition_by, self._new_folder("data/restored"))
+        wanted = [r[0] for r in rows.select(self.partition_by).distinct().collect()]
+        self._replace(rows.hint("rebalance", self.partition_by), list({*wanted, *self._partitions(self.name)}), "data/restored")
+        if self._properties().get(COMPACTED_AT, "") > commit:
+            self._set_property(COMPACTED_AT, commit)
+        self._set_property(SINGLE_KEYS, "true")
+        self._repoint(self.history_name, COMMIT_COL, {later: None for later in self.commits() if later > commit})
+        self.spark.catalog.refreshTable(self.history_name)
+
     # ------------------------------------------------------------------ maintenance
+    def retain(self, commits: int = 5) -> None:
+        """Drop versions that none of the last ``commits`` commits can see from the history.
+
+        Only the history partitions that lose a version are rewritten.  An older
+        commit of which nothing is left is no longer listed.
+        """
+        listed = self.commits()
+        readable = listed[-commits:]
+        history = self.history()
+        old = F.col(COMMIT_COL) < readable[0]
+        kept = retain_commits(visibility(history), listed, commits).filter(old).select(history.columns)
+        before = dict(map(tuple, history.filter(old).groupBy(COMMIT_COL).count().collect()))
+        after = dict(map(tuple, kept.groupBy(COMMIT_COL).count().collect()))
+        smaller = [c for c in listed if c < readable[0] and (after.get(c, 0) < before.get(c, 0) or c not in before)]
+        if smaller:
+            folder = self._new_folder("history")
+            kept.filter(F.col(COMMIT_COL).isin(smaller)).hint("rebalance", COMMIT_COL).write.partitionBy(COMMIT_COL).parquet(folder)
+            self._repoint(self.history_name, COMMIT_COL, {c: f"{folder}/{COMMIT_COL}={c}" if c in after else None for c in smaller})
+            self.spark.catalog.refreshTable(self.history_name)
+
+    def purge(self) -> tuple[int, int]:
+        """Delete superseded files; returns how many there were and their bytes.
+
+        Only folders that this object has written are looked at, so files of
+        earlier sessions stay.  Readers that still use an older state of the
+        table must have finished.
+        """
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path
+        system = path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
+        tables = ((self.name, self.partition_by), (self.history_name, COMMIT_COL))
+        used = {
+            system.makeQualified(path(self._location(name, column, value))).toString()
+            for name, column in tables for value in self._partitions(name)
+        }
+        files = size = 0
+        for folder in filter(lambda made: system.exists(path(made)), self._made):
+            for entry in system.listStatus(path(folder)):
+                if entry.isDirectory() and entry.getPath().toString() not in used:
+                    summary = system.getContentSummary(entry.getPath())
+                    files, size = files + summary.getFileCount(), size + summary.getLength()
+                    system.delete(entry.getPath(), True)
+        return files, size
+
     def compact(self, target_bytes: int = 120 * 1024 * 1024, every: int = 4) -> bool:
         """Merge small files when ``every`` commits have passed since the last compaction.
 
@@ -357,8 +437,7 @@ class EventTable:
         rows are dealt by hash and files differ in size.  Rows and commit times are unchanged; the history and
         older file locations stay readable.
         """
-        props = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
-        last = props.get(COMPACTED_AT, "")
+        last = self._properties().get(COMPACTED_AT, "")
         commits = self.commits()
         if len([c for c in commits if c > last]) < every:
             return False
@@ -377,13 +456,6 @@ class EventTable:
             rows = live.join(F.broadcast(buckets), live[self.partition_by].eqNullSafe(F.col("_value"))).drop("_value")
             rows = rows.withColumn("_bucket", F.pmod(row_hash(live), F.col("_files")))
             shaped = rows.repartition(sum(files_per.values()), self.partition_by, "_bucket").drop("_files", "_bucket")
-            self._rewrite(shaped, list(files_per))
-        newest = commits[-1] if commits else ""
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_lit(COMPACTED_AT)} = {_lit(newest)})")
+            self._replace(shaped, list(files_per), "data/compacted")
+        self._set_property(COMPACTED_AT, commits[-1] if commits else "")
         return True
-
-    def _rewrite(self, rows: DataFrame, values: list[str]) -> None:
-        data = f"{self.root}/data/{self._tag('compacted')}"
-        rows.select(*[f.name for f in self.spark.table(self.name).schema.fields]).write.partitionBy(self.partition_by).parquet(data)
-        self._repoint(self.name, self.partition_by, {v: f"{data}/{self.partition_by}={_folder(v)}" for v in values})
-        self.spark.catalog.refreshTable(self.name)

@@ -45,12 +45,6 @@ def commit_instant(when: dt.datetime) -> str:
     return when.strftime("%Y%m%d%H%M%S") + f"{when.microsecond // 1000:03d}"
 
 
-def commit_timestamp(commit: Column) -> Column:
-    """Parse commit instant text to a UTC timestamp."""
-    text = F.concat(F.substring(commit, 1, 14), F.lit("."), F.substring(commit, 15, 3))
-    return F.to_timestamp(text, "yyyyMMddHHmmss.SSS")
-
-
 def to_utc(value: dt.datetime | str) -> dt.datetime:
     """A naive UTC datetime from an aware datetime, a naive UTC one or ISO text."""
     if isinstance(value, str):

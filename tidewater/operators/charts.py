@@ -33,12 +33,9 @@ def top_k(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 def total_events_trend(flat: DataFrame) -> DataFrame:
     """Events per UTC hour plus the grand total (rows without a time count in the total only)."""
     per_hour = flat.groupBy(hour_start(F.col("event_time")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
-    total = per_hour.agg(F.sum("events").alias("total_events"))
-    return (
-        per_hour.filter(F.col("hour").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .select("hour", "events", F.col("total_events").cast("bigint"))
-    )
+    # A window over the few hourly counts: a join of the total would scan the events twice.
+    total = F.sum("events").over(Window.partitionBy()).alias("total_events")
+    return per_hour.select("hour", "events", total).filter(F.col("hour").isNotNull())
 
 
 def activity_heatmap(flat: DataFrame) -> DataFrame:
@@ -60,17 +57,11 @@ def hourly_volume_top_types(flat: DataFrame, k: int = 5) -> DataFrame:
     by_hour_type = flat.groupBy(hour_start(F.col("event_time")).alias("hour"), "type").agg(
         F.count(F.lit(1)).alias("events")
     )
-    # The per-type totals come from the already reduced hour x type counts, so the
-    # raw rows are scanned once; the top-k list has at most k rows and is broadcast.
-    top_types = (
-        by_hour_type.groupBy("type").agg(F.sum("events").alias("n"))
-        .orderBy(F.desc("n"), F.asc("type")).limit(k).select("type")
-    )
-    return (
-        by_hour_type.filter(F.col("hour").isNotNull())
-        .join(F.broadcast(top_types), on="type", how="left_semi")
-        .select("hour", "type", "events")
-    )
+    # Totals and ranks are windows over the reduced hour x type counts, so the events are scanned once.
+    totals = by_hour_type.withColumn("n", F.sum("events").over(Window.partitionBy("type")))
+    ranked = totals.withColumn("place", F.dense_rank().over(Window.orderBy(F.desc("n"), F.asc("type"))))
+    shown = (F.col("place") <= k) & F.col("hour").isNotNull() & F.col("type").isNotNull()
+    return ranked.filter(shown).select("hour", "type", "events")
 
 
 def top_repositories(flat: DataFrame, k: int = 10) -> DataFrame:

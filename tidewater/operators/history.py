@@ -173,12 +173,6 @@ def retain_hours(annotated: DataFrame, commits: list[str], now: dt.datetime | st
     return annotated.filter(markers | (upsert & seen))
 
 
-def latest_batch(rows: DataFrame) -> DataFrame:
-    """Rows whose ``commit_time`` equals the table's greatest one (the newest commit)."""
-    newest = rows.agg(F.max(COMMIT_COL).alias("_newest"))
-    return rows.join(F.broadcast(newest), F.col(COMMIT_COL) == F.col("_newest"), "left_semi")
-
-
 def newest_commit(rows: DataFrame) -> str:
     """The greatest ``commit_time``; raises on an empty table."""
     value = rows.agg(F.max(COMMIT_COL)).first()[0]

@@ -18,6 +18,7 @@ from tidewater.operators.lookups import (
     push_details as push_rows,
     sample_events as sample_rows,
 )
+from tidewater.session import fresh_dir
 from tidewater.sources.dataset import read_table
 
 
@@ -90,14 +91,14 @@ def dashboard(
 ) -> dict[str, DataFrame]:
     """All fifteen charts over one snapshot of the filtered flat rows.
 
-    The filtered rows are checkpointed once to the shared folder, so every chart
-    reads the same rows even if the table changes meanwhile, and the table is
-    scanned once.
+    The filtered rows are written once to the shared folder as Parquet, so every
+    chart reads the same rows even if the table changes meanwhile, and only the
+    columns it needs.
     """
-    from tidewater.session import shared_dir
-
-    shared_dir(spark)
-    snapshot = flat.dashboard_filter(_flat(spark, root), start, end, types).checkpoint(eager=True)
+    rows = flat.dashboard_filter(_flat(spark, root), start, end, types)
+    where = fresh_dir(spark, "dashboard")
+    rows.write.parquet(where)
+    snapshot = spark.read.schema(rows.schema).parquet(where)
     return {name: chart(snapshot) for name, chart in charts.CHARTS.items()}
 
 

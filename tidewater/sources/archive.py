@@ -107,16 +107,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def staging_listing(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """List staged files as (file_name, size_bytes, staged_at) without reading their contents."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(staging_dir)
-    return files.select(
-        F.regexp_extract("path", ARCHIVE_NAME, 1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("staged_at"),
-    ).filter(F.col("file_name") != "")
-
-
 def expected_hours(spark: SparkSession, now: dt.datetime | str, lag_hours: int = 3, hours: int = 24) -> DataFrame:
     """The window's hours: hour_start and the archive file name of each."""
     use_utc(spark)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -71,6 +72,13 @@ class _UnitSteps(dict):
         return steps
 
 
+@lru_cache(maxsize=1)
+def _steps(vocabulary: bytes) -> tuple[_UnitSteps, list[str]]:
+    """The units of a vocabulary file and its special strings; a Python worker keeps them from task to task."""
+    pairs, special = bpe.from_json(vocabulary)
+    return _UnitSteps(pairs), special
+
+
 def _counts(text: str, steps: _UnitSteps, special: list[str]) -> np.ndarray:
     """Counts after 1, 2, ... characters of a text; a whole special string is one token."""
     cuts = regex.split("|".join(map(regex.escape, special)), text) if special else [text]
@@ -103,8 +111,7 @@ def prefix_token_counts(
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, special = bpe.from_json(content.value)
-        steps = _UnitSteps(pairs)
+        steps, special = _steps(content.value)
         zero = np.zeros(1, np.int32)
         for batch in batches:
             first, held, size = 0, [], 0

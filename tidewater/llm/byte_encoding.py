@@ -11,6 +11,7 @@ to stay.  Pieces longer than a few dozen bytes are encoded by halves as well
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -65,6 +66,13 @@ class _PieceIds(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _tables(ranks: bytes) -> tuple[_PieceIds, dict[int, bytes]]:
+    """The ids of pieces and the bytes of ids for a ranks file; a Python worker keeps them from task to task."""
+    pairs = bpe.from_ranks(ranks)
+    return _PieceIds(pairs), dict(zip(pairs.ids.values(), pairs.ids.keys()))
+
+
 def encode(documents: DataFrame, ranks: str, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id`` and ``token_ids`` of every text, and ``decoded``: the bytes that the ids stand for.
 
@@ -77,9 +85,7 @@ def encode(documents: DataFrame, ranks: str, *, id_column: str = "doc_id", text_
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = bpe.from_ranks(content.value)
-        known = _PieceIds(pairs)
-        tokens = dict(zip(pairs.ids.values(), pairs.ids.keys()))
+        known, tokens = _tables(content.value)
         names = ["id", "token_ids", "decoded"]
         for batch in batches:
             first, held, decoded, size = 0, [], [], 0

@@ -212,6 +212,15 @@ def test_contexts_of_known_values_find_new_ones(spark):
     assert {r.doc_id: r.spans for r in found.where("doc_id >= 20").collect()} == {20: "found:21:31", 21: ""}
 
 
+def test_found_values_lead_to_further_contexts(spark):
+    # Made-up numbers: those behind "hotline:" also stand behind "account", which introduces no phone number.
+    texts = [f"Some words, hotline: +1 222 333 44{i:02d} and more" for i in range(20)]
+    texts += [f"Some words, hotline: AB123456{i:02d} and account AB123456{i:02d} too" for i in range(10)]
+    texts += ["Some words, account XY87654321 and more", "order XY99999999 of words"]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.spans for r in found.where("doc_id >= 30").collect()} == {30: "found:20:30", 31: ""}
+
+
 def test_benchmark_places(spark, documents, nothing):
     dice = random.Random(2)
     items = [(i, "".join(dice.choice("abcdefgh ") for _ in range(length))) for i, length in enumerate([5, 40, 120, 300])] + [(9, None), (10, "")]

@@ -84,17 +84,20 @@ def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     )
 
 
-def good_patterns(spans: DataFrame, uses: DataFrame, *, rounds: int = 3, least_values: int = 5, least_score: float = 0.5) -> DataFrame:
+def good_patterns(spans: DataFrame, words: DataFrame, *, rounds: int = 3, least_values: int = 5, least_score: float = 0.5) -> DataFrame:
     """``before``: contexts that introduce identifiers.
 
-    ``uses`` has the number of times each word occurs.  A pattern needs
+    ``words`` has a row for each use of a word.  A pattern needs
     ``least_values`` different known values and ``least_score``, the share of the
-    word's uses that introduce values, each weighted by its own score.
+    word's uses that introduce values, each weighted by its own score.  Values of
+    any kind count, as what one round finds leads the next to more patterns.
     """
     links = spans.where("before is not null and kind is not null").groupBy("before", "value").agg(
         F.count("*").alias("times"), F.min("kind").alias("kind")
     )
     seeds = spans.where(F.col("kind") < FOUND).select("value").distinct().withColumn("score", F.lit(1.0))
+    contexts = links.groupBy("before").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
+    uses = words.join(contexts, "before", "left_semi").groupBy("before").agg(F.count("*").alias("uses"))
     links = written(links.join(uses, "before"), "pattern-links")
     known = seeds
     for _ in range(rounds):
@@ -119,9 +122,7 @@ def personal_data(documents: DataFrame, *, id_column: str = "doc_id", text_colum
     """
     spans = written(_spans(documents, id_column, text_column), "personal-data")
     words = documents.select(F.explode(F.split(F.lower(text_column), r"[\x20\x09-\x0D0-9]+")).alias("before"))
-    contexts = spans.where(F.col("kind") < FOUND).groupBy("before").agg(F.count_distinct("value").alias("n")).where("n > 1")
-    uses = words.groupBy("before").agg(F.count("*").alias("uses")).join(contexts.select("before"), "before", "left_semi")
-    good = good_patterns(spans, uses, **patterns).withColumn("good", F.lit(True))
+    good = good_patterns(spans, words, **patterns).withColumn("good", F.lit(True))
     base = Window.partitionBy("row").orderBy("start", "kind")
     seen = F.max(F.when(F.col("kind") < FOUND, F.col("end"))).over(base.rowsBetween(Window.unboundedPreceding, -1))
     following = F.min(F.when(F.col("kind") < FOUND, F.col("start"))).over(base.rowsBetween(0, Window.unboundedFollowing))

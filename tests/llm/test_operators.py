@@ -221,6 +221,15 @@ def test_found_values_lead_to_further_contexts(spark):
     assert {r.doc_id: r.spans for r in found.where("doc_id >= 30").collect()} == {30: "found:20:30", 31: ""}
 
 
+@pytest.mark.parametrize("label, seed", [("tel:", "+1 222 333 44{:02d}"), ('{{"email":"', 'a{:02d}@b.example"}}'), ("/?id=", "a{:02d}@c.example")])
+def test_contexts_may_touch_their_values(spark, label, seed):
+    # Made-up contact data, written as in JSON, logs and links.
+    texts = [f"Some words {label}{seed}".format(i) for i in range(20)] + [f"Some words {label}AB12345678".format()]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    start = texts[20].index("AB")
+    assert found.where("doc_id = 20").first().spans == f"found:{start}:{start + 10}"
+
+
 def test_benchmark_places(spark, documents, nothing):
     dice = random.Random(2)
     items = [(i, "".join(dice.choice("abcdefgh ") for _ in range(length))) for i, length in enumerate([5, 40, 120, 300])] + [(9, None), (10, "")]

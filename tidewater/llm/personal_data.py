@@ -29,7 +29,9 @@ PATTERNS = (
 )
 NEEDED = ("@", ".", None, "+", None)
 CONTEXT_CHARS = 40
-CONTEXT = r"([^\x20\x09-\x0D0-9]+)[\x20\x09-\x0D\x22':=]*$"
+# What introduces a value is the last word before it, whatever signs stand between; a word is a run of letters.
+CONTEXT = r"(\p{L}+)[^\p{L}0-9]*$"
+NO_LETTERS = r"\P{L}+"
 
 
 def _matches(text: Column, kind: int) -> Column:
@@ -121,7 +123,7 @@ def personal_data(documents: DataFrame, *, id_column: str = "doc_id", text_colum
     stored as hashes.  Other columns are left out; ``patterns`` goes to `good_patterns`.
     """
     spans = written(_spans(documents, id_column, text_column), "personal-data")
-    words = documents.select(F.explode(F.split(F.lower(text_column), r"[\x20\x09-\x0D0-9]+")).alias("before"))
+    words = documents.select(F.explode(F.split(F.lower(text_column), NO_LETTERS)).alias("before"))
     good = good_patterns(spans, words, **patterns).withColumn("good", F.lit(True))
     base = Window.partitionBy("row").orderBy("start", "kind")
     seen = F.max(F.when(F.col("kind") < FOUND, F.col("end"))).over(base.rowsBetween(Window.unboundedPreceding, -1))

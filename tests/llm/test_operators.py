@@ -221,7 +221,7 @@ def test_found_values_lead_to_further_contexts(spark):
     assert {r.doc_id: r.spans for r in found.where("doc_id >= 30").collect()} == {30: "found:20:30", 31: ""}
 
 
-@pytest.mark.parametrize("label, seed", [("tel:", "+1 222 333 44{:02d}"), ('{{"email":"', 'a{:02d}@b.example"}}'), ("/?id=", "a{:02d}@c.example")])
+@pytest.mark.parametrize("label, seed", [("tel:", "+1 222 333 44{:02d}"), ('{{"email":"', 'a{:02d}@b.example"}}'), ("/?id=", "a{:02d}@c.example"), ("mail: ", "a{:02d}@mail.example")])
 def test_contexts_may_touch_their_values(spark, label, seed):
     # Made-up contact data, written as in JSON, logs and links.
     texts = [f"Some words {label}{seed}".format(i) for i in range(20)] + [f"Some words {label}AB12345678".format()]
@@ -230,6 +230,15 @@ def test_contexts_may_touch_their_values(spark, label, seed):
     assert found.where("doc_id = 20").first().spans == f"found:{start}:{start + 10}"
 
 
+def test_each_place_counts_once(spark):
+    # Made-up card numbers without spaces, which look like identifiers too: "order" introduces them in 12 of 43 uses.
+    texts = [f"Some words, order {n} and more" for n in range(4111111111111111, 4111111111111231) if seed_spans(str(n))]
+    assert len(texts) == 12
+    texts += ["Some words in order of words"] * 30 + ["Some words, order AB12345678"]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.spans for r in found.where("doc_id in (0, 42)").collect()} == {0: "card:18:34", 42: ""}
+
+
 def test_benchmark_places(spark, documents, nothing):
     dice = random.Random(2)
     items = [(i, "".join(dice.choice("abcdefgh ") for _ in range(length))) for i, length in enumerate([5, 40, 120, 300])] + [(9, None), (10, "")]

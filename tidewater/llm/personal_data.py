@@ -32,6 +32,7 @@ CONTEXT_CHARS = 40
 # What introduces a value is the last word before it, whatever signs stand between; a word is a run of letters.
 CONTEXT = r"(\p{L}+)[^\p{L}0-9]*$"
 NO_LETTERS = r"\P{L}+"
+SIGNS = r"[^\p{L}0-9]*$"
 
 
 def _matches(text: Column, kind: int) -> Column:
@@ -69,7 +70,10 @@ def _valid(kind: Column, value: Column) -> Column:
 def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``row``, ``id`` and valid matches of all kinds: ``kind``, ``start``, ``end``, ``value`` (hashed), ``before``.
 
-    A document without matches has one row with nulls.
+    A document without matches has one row with nulls.  ``before`` is what
+    introduces the value; each place has it once, so it is null where a match
+    overlaps a well-formed value that was counted already, and where the word
+    before belongs to such a value.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     matches = F.concat(*(F.coalesce(_matches(text, kind), F.array()) for kind in range(len(PATTERNS))))
@@ -81,9 +85,16 @@ def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     placed = each.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
     good = _valid(F.col("kind"), F.col("value"))
     only = lambda column, name: F.when(good, column).alias(name)
-    return placed.select(
-        "row", "id", *(only(F.col(c), c) for c in ("kind", "start", "end")), only(F.xxhash64("value"), "value"), only(context, "before")
+    spans = placed.select(
+        "row", "id", *(only(F.col(c), c) for c in ("kind", "start", "end")), only(F.xxhash64("value"), "value"), only(context, "before"),
+        F.length(F.regexp_extract("before", SIGNS, 0)).alias("signs"),
     )
+    base = Window.partitionBy("row").orderBy("start", "kind")
+    known = F.col("kind") < FOUND
+    seen = F.max(F.when(known, F.col("end"))).over(base.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.min(F.when(known, F.col("start"))).over(base.rowsBetween(0, Window.unboundedFollowing))
+    alone = (F.coalesce(seen, F.lit(0)) <= F.col("start") - F.col("signs")) & (known | (F.coalesce(following, F.col("end")) >= F.col("end")))
+    return spans.withColumn("before", F.when(alone, F.col("before"))).drop("signs")
 
 
 def good_patterns(spans: DataFrame, words: DataFrame, *, rounds: int = 3, least_values: int = 5, least_score: float = 0.5) -> DataFrame:
@@ -123,15 +134,13 @@ def personal_data(documents: DataFrame, *, id_column: str = "doc_id", text_colum
     stored as hashes.  Other columns are left out; ``patterns`` goes to `good_patterns`.
     """
     spans = written(_spans(documents, id_column, text_column), "personal-data")
-    words = documents.select(F.explode(F.split(F.lower(text_column), NO_LETTERS)).alias("before"))
+    text = F.col(text_column)
+    text = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS[0], " ")).otherwise(text)  # an address introduces nothing
+    words = documents.select(F.explode(F.split(F.lower(text), NO_LETTERS)).alias("before"))
     good = good_patterns(spans, words, **patterns).withColumn("good", F.lit(True))
-    base = Window.partitionBy("row").orderBy("start", "kind")
-    seen = F.max(F.when(F.col("kind") < FOUND, F.col("end"))).over(base.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.min(F.when(F.col("kind") < FOUND, F.col("start"))).over(base.rowsBetween(0, Window.unboundedFollowing))
-    alone = (F.coalesce(seen, F.lit(0)) <= F.col("start")) & (F.coalesce(following, F.col("end")) >= F.col("end"))
-    kept = (F.col("kind") < FOUND) | (F.col("good") & F.col("alone"))
+    kept = (F.col("kind") < FOUND) | F.col("good")
     only = lambda name: F.when(kept, F.col(name)).alias(name)
-    marked = spans.withColumn("alone", alone).join(good, "before", "left")
+    marked = spans.join(good, "before", "left")
     return marked.select("row", "id", *map(only, ("kind", "start", "end")))
 
 

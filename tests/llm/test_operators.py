@@ -287,3 +287,14 @@ def test_quality_on_documents_it_has_not_seen(labelled, nothing):
     assert quality.good_documents(documents, labels).columns == documents.columns
     assert quality.quality_scores(nothing, labels).count() == 0
     assert {r.quality_score for r in quality.quality_scores(documents, labels.limit(0)).collect()} == {0.5}
+
+
+def test_long_clean_texts_are_good():
+    # Invented prose; poor texts repeat a few words, and the long text is as clean as the short good ones.
+    dice = random.Random(8)
+    known = ["".join(dice.choice("abcdefghij") for _ in range(6)) for _ in range(5000)]
+    prose = lambda count, words: " ".join(dice.choices(words, k=count))
+    row = collections.namedtuple("Row", "source lang text label")
+    rows = [row("s", "en", prose(dice.randint(100, 2500), known if good else dice.sample(known, 60)), good) for good in [0] * 200 + [1] * 200]
+    (weights, _), combined = quality.co_train(rows, [])
+    assert combined[0] > 0 and quality.text_view(prose(400_000, known)) @ weights[:-1] + weights[-1] > 0

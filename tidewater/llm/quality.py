@@ -22,10 +22,14 @@ from tidewater.llm.learning import fit_logistic, sample, sigmoid
 PAIRS = 1024
 PLACES = 64
 PIECE = 1 << 20
+WINDOW = 500
 
 
 def text_view(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs, and of words that repeat the word before or any other."""
+    """Square roots of the shares of hashed byte pairs, and of words that repeat the word before or any other.
+
+    Other words are those of the same `WINDOW` words: over a whole text the share of repeated words grows with its length.
+    """
     found = np.zeros(PAIRS + 2, np.float32)
     data = np.frombuffer(text.encode(), np.uint8)
     for start in range(0, len(data) - 1, PIECE):  # long texts piece by piece, to bound memory
@@ -34,7 +38,8 @@ def text_view(text: str) -> np.ndarray:
     words = text.split()
     found[:PAIRS] /= max(1, len(data) - 1)
     found[PAIRS] = sum(map(eq, words, words[1:])) / max(1, len(words))
-    found[PAIRS + 1] = len(words) > 50 and 1 - len(set(words)) / len(words)
+    different = sum(len(set(words[start : start + WINDOW])) for start in range(0, len(words), WINDOW))
+    found[PAIRS + 1] = len(words) > 50 and 1 - different / len(words)
     return np.sqrt(found) * 4
 
 

@@ -110,7 +110,7 @@ def good_patterns(spans: DataFrame, words: DataFrame, *, rounds: int = 3, least_
     )
     seeds = spans.where(F.col("kind") < FOUND).select("value").distinct().withColumn("score", F.lit(1.0))
     contexts = links.groupBy("before").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
-    uses = words.join(contexts, "before", "left_semi").groupBy("before").agg(F.count("*").alias("uses"))
+    uses = words.groupBy("before").agg(F.count("*").alias("uses")).join(contexts, "before", "left_semi")
     links = written(links.join(uses, "before"), "pattern-links")
     known = seeds
     for _ in range(rounds):

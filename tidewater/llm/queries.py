@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import benchmark_leaks, byte_encoding, common_lines, exact_copies, licenses, near_copies
+from tidewater.llm import benchmark_leaks, byte_encoding, common_lines, exact_copies, licenses, minhash, near_copies
 from tidewater.llm import personal_data as personal
 from tidewater.llm import quality as qualities
 from tidewater.llm import token_counts as counts
@@ -43,6 +43,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.simhash_groups(_table(spark, folder, "documents"))
 
 
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by shared word shingles."""
+    return minhash.minhash_groups(_table(spark, folder, "documents"))
+
+
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Texts without the lines that ten or more documents share; the files of ``documents`` arrive in a few batches."""
     files = sorted(_table(spark, folder, "documents").inputFiles())

@@ -1,7 +1,11 @@
-"""Intermediate tables in the cluster's shared folder, and connected components."""
+"""Intermediate tables in the cluster's shared folder, groups handled in order, and connected components."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,35 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def groups_in_order(
+    rows: DataFrame, keys: list[str], run: Callable[[Iterator[pa.Table]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply ``run`` to the groups of equal ``keys`` (integers, never null), one after the other in each task.
+
+    Unlike Spark's grouped functions this has no fixed cost for each group, so it suits millions of small ones.
+    """
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.Table] = []  # the last group so far
+        last = None
+        for batch in filter(len, batches):
+            values = np.stack([batch.column(key).to_numpy() for key in keys])
+            edges = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist(), len(batch)]
+            table = pa.Table.from_batches([batch])
+            for start, end in zip(edges, edges[1:]):
+                key = values[:, start].tolist()
+                if held and key != last:
+                    yield pa.concat_tables(held)
+                    held = []
+                held.append(table.slice(start, end - start))
+                last = key
+        if held:
+            yield pa.concat_tables(held)
+
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(lambda batches: run(groups(batches)), schema)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it, for every linked node but the roots.
 

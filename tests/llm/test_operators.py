@@ -289,6 +289,23 @@ def test_quality_on_documents_it_has_not_seen(labelled, nothing):
     assert {r.quality_score for r in quality.quality_scores(documents, labels.limit(0)).collect()} == {0.5}
 
 
+def test_any_unlabelled_document_can_be_chosen(labelled):
+    # The surest ones are found among all documents, whatever their order and length.
+    documents, _ = labelled
+    dice = np.random.default_rng(1)
+    weights = [dice.normal(size=quality.PAIRS + 3) * 3, dice.normal(size=3 * quality.PLACES + 1) * 3]
+    rows = [(r.doc_id, quality._views(r.source, r.lang, r.text)) for r in documents.collect() if r.doc_id is not None]
+    for view, judge in ((0, 1), (1, 0)):
+        scores = {i: float(v[judge] @ weights[judge][:-1] + weights[judge][-1]) for i, v in rows}
+        for label, sign in ((0, -1), (1, 1)):
+            clear = sorted((sign * s for s in scores.values() if sign * s >= np.log(19)), reverse=True)[:7]
+            found = [f for v, l, f in quality.surest_documents(documents, weights, 7) if (v, l) == (view, label)]
+            assert len(found) == len(clear)
+            if clear:  # features of documents that are at least as sure as the last one chosen
+                sure = [v[view] for i, v in rows if sign * scores[i] >= clear[-1] - 1e-6]
+                assert all(any(np.array_equal(f, one) for one in sure) for f in found)
+
+
 def test_long_clean_texts_are_good():
     # Invented prose; poor texts repeat a few words, and the long text is as clean as the short good ones.
     dice = random.Random(8)
@@ -296,5 +313,5 @@ def test_long_clean_texts_are_good():
     prose = lambda count, words: " ".join(dice.choices(words, k=count))
     row = collections.namedtuple("Row", "source lang text label")
     rows = [row("s", "en", prose(dice.randint(100, 2500), known if good else dice.sample(known, 60)), good) for good in [0] * 200 + [1] * 200]
-    (weights, _), combined = quality.co_train(rows, [])
+    (weights, _), combined = quality.co_train(rows)
     assert combined[0] > 0 and quality.text_view(prose(400_000, known)) @ weights[:-1] + weights[-1] > 0

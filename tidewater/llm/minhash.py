@@ -143,7 +143,9 @@ def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int,
             sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.list_(pa.int64()))], ["node", "hashes"])
 
-    texts = marked.select("row", "text").join(met.select(F.col("node").alias("row")).distinct(), "row", "left_semi")
+    # A table of their own, so that Spark knows how few they are before it decides to move all texts.
+    wanted = written(met.select(F.col("node").alias("row")).distinct(), "compared")
+    texts = marked.select("row", "text").join(wanted, "row", "left_semi")
     sets = written(texts.mapInArrow(run, "node long, hashes array<long>"), "shingle-sets")
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     mine = F.when(F.col("node") == F.col("least"), every).otherwise(F.array("own"))

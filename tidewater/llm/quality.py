@@ -9,20 +9,23 @@ then both are calibrated on labelled documents set aside and combined.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.learning import fit_logistic, sample, sigmoid
+from tidewater.llm.learning import fit_logistic, sample
+from tidewater.llm.tables import written
 
 PAIRS = 1024
 PLACES = 64
 PIECE = 1 << 20
 WINDOW = 500
+LOGITS = ["by_text", "by_metadata"]
 
 
 def text_view(text: str) -> np.ndarray:
@@ -58,63 +61,93 @@ def _views(source: str | None, language: str | None, text: str | None) -> tuple[
     return text_view(text or ""), metadata_view(source, language, text or "")
 
 
-def co_train(labelled: list, unlabelled: list, rounds: int = 3, share: float = 0.1) -> tuple[list[np.ndarray], np.ndarray]:
+def _with_one(views: np.ndarray) -> np.ndarray:
+    return np.hstack([views, np.ones((len(views), 1), np.float32)])
+
+
+def co_train(labelled: list, surest: Callable[[list[np.ndarray]], list] | None = None, rounds: int = 2) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of both views and of their combination.
 
-    ``labelled`` and ``unlabelled`` hold rows of ``source``, ``lang`` and ``text``, the former also ``label``.
-    In each round both views give labels to the ``share`` of the unlabelled rows they are surest
-    about, if sure to 95 %, and the other view is fitted again with them.
+    ``labelled`` holds rows of ``source``, ``lang``, ``text`` and ``label``.  In
+    each round ``surest`` takes the weights of both views and returns, for each
+    view, documents that the other view is sure about, as (view, label,
+    features); the view is fitted again with them.
     """
     views = [np.stack(v) for v in zip(*(_views(r.source, r.lang, r.text) for r in labelled))]
-    more = [np.stack(v) for v in zip(*(_views(r.source, r.lang, r.text) for r in unlabelled))] or [v[:0] for v in views]
     labels = np.array([r.label for r in labelled])
     aside = np.arange(len(labels)) % 4 == 0
-    with_one = lambda x: np.hstack([x, np.ones((len(x), 1), np.float32)])
     weights = [fit_logistic(v[~aside], labels[~aside]) for v in views]
-    for _ in range(rounds):
-        sure = [sigmoid(with_one(v) @ w) for v, w in zip(more, weights)]
-        for i, given in enumerate(reversed(sure)):  # the labels come from the other view
-            doubt = np.minimum(given, 1 - given)
-            chosen = np.argsort(doubt, kind="stable")[: int(share * len(doubt))]
-            chosen = chosen[doubt[chosen] <= 0.05]
-            both = np.vstack([views[i][~aside], more[i][chosen]])
-            weights[i] = fit_logistic(both, np.concatenate([labels[~aside], given[chosen] > 0.5]))
-    logits = np.stack([with_one(v[aside]) @ w for v, w in zip(views, weights)], axis=1)
+    for _ in range(rounds if surest else 0):
+        given = surest(weights)
+        for i, known in enumerate(views):
+            more = [(label, features) for view, label, features in given if view == i]
+            both = np.vstack([known[~aside], *(features for _, features in more)])
+            weights[i] = fit_logistic(both, np.concatenate([labels[~aside], [label for label, _ in more]]))
+    logits = np.stack([_with_one(v[aside]) @ w for v, w in zip(views, weights)], axis=1)
     return weights, fit_logistic(logits, labels[aside], penalty=1e-2)
 
 
-def quality(
-    documents: DataFrame, labels: DataFrame, *, per_class: int = 2000, unlabelled: int = 2000, max_chars: int = 20_000
-) -> DataFrame:
+def view_logits(documents: DataFrame, carried: Column, weights: list[np.ndarray]) -> DataFrame:
+    """``document`` (the struct ``carried``) and what each view makes of every row: ``by_text`` and ``by_metadata``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                [float(view @ w[:-1] + w[-1]) for view, w in zip(_views(source.as_py(), language.as_py(), text.as_py()), weights)]
+                for source, language, text in zip(*(batch.column(name) for name in ("source", "lang", "text")))
+            ]
+            columns = [pa.array([row[i] for row in found], pa.float64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("document"), *columns], ["document", *LOGITS])
+
+    rows = documents.select(carried.alias("document"), "source", "lang", "text")
+    kind = rows.schema["document"].dataType.simpleString()
+    return rows.mapInArrow(run, f"document {kind}, by_text double, by_metadata double")
+
+
+def surest_documents(documents: DataFrame, weights: list[np.ndarray], most: int) -> list[tuple[int, int, np.ndarray]]:
+    """For each view the documents that the other view is surest about, as (view, label, features of the view).
+
+    All documents are scored; at most ``most`` for each view and label, those
+    with the clearest scores, and sure to 95 %, come back, as feature vectors.
+    """
+    identified = documents.where("doc_id is not null")
+    scored = written(view_logits(identified, F.struct("doc_id"), weights).select("document.doc_id", *LOGITS), "view-scores")
+    chosen = []
+    for view, judge in enumerate(reversed(LOGITS)):
+        for label, sign in ((0, -1), (1, 1)):
+            clear = scored.where(sign * F.col(judge) >= float(np.log(19))).orderBy(-sign * F.col(judge), F.xxhash64("doc_id"), "doc_id")
+            chosen.append(clear.limit(most).select("doc_id", F.lit(view).alias("view"), F.lit(label).alias("label")))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for source, language, text, view in zip(*(batch.column(name).to_pylist() for name in ("source", "lang", "text", "view"))):
+                found.append((text_view(text or "") if view == 0 else metadata_view(source, language, text or "")).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("view"), batch.column("label"), pa.array(found, pa.binary())], ["view", "label", "features"])
+
+    rows = identified.join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id").select("source", "lang", "text", "view", "label")
+    found = rows.mapInArrow(features, "view int, label int, features binary").limit(8 * most).collect()
+    return [(r.view, r.label, np.frombuffer(r.features, np.float32)) for r in found]
+
+
+def quality(documents: DataFrame, labels: DataFrame, *, per_class: int = 2000, most: int = 250, max_chars: int = 20_000) -> DataFrame:
     """All columns of ``documents`` in ``document``, with ``quality_score`` (0 to 1, higher is better).
 
     The classifiers learn from at most ``per_class`` labelled documents of each
-    class and ``unlabelled`` others, of up to ``max_chars`` characters; whole
-    texts of any length are scored.  Null texts count as empty, null sources and
+    class, of up to ``max_chars`` characters.  In each round they score all
+    documents without a label and exchange the ``most`` surest of each class.
+    Whole texts of any length are scored.  Null texts count as empty, null sources and
     languages are values of their own.  Without usable labels every score is 0.5.
     """
     learned = sample(documents, labels, "quality", per_class, max_chars)
-    others = documents.join(labels.select("doc_id"), "doc_id", "left_anti").where(F.length("text") <= max_chars)
-    ids = others.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
-    extra = documents.join(F.broadcast(ids), "doc_id").limit(4 * unlabelled).collect()
+    others = documents.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
     if len({row.label for row in learned}) == 2:
-        weights, combined = co_train(learned, extra)
+        weights, combined = co_train(learned, lambda now: surest_documents(others, now, most))
     else:
         weights, combined = [np.zeros(PAIRS + 3), np.zeros(3 * PLACES + 1)], np.zeros(3)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = []
-            for source, language, text in zip(*(batch.column(name) for name in ("source", "lang", "text"))):
-                views = _views(source.as_py(), language.as_py(), text.as_py())
-                logits = [float(view @ w[:-1] + w[-1]) for view, w in zip(views, weights)]
-                scores.append(float(sigmoid(np.dot(combined[:2], logits) + combined[2])))
-            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(scores, pa.float64())], names)
-
-    names = ["document", "quality_score"]
-    rows = documents.select(F.struct("*").alias("document"), "source", "lang", "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(score, f"document {kind}, quality_score double")
+    by_text, by_metadata, constant = map(float, combined)
+    logit = by_text * F.col("by_text") + by_metadata * F.col("by_metadata") + constant
+    return view_logits(documents, F.struct("*"), weights).select("document", (1 / (1 + F.exp(-logit))).alias("quality_score"))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,7 @@ def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Texts without the lines that ten or more documents share; the files of ``documents`` arrive in a few batches."""
-    files = sorted(_table(spark, folder, "documents").inputFiles())
+    files = sorted(map(unquote, _table(spark, folder, "documents").inputFiles()))  # Spark names them URL-encoded
     size = -(-len(files) // LINE_BATCHES)
     batches = [spark.read.parquet(*files[i : i + size]) for i in range(0, len(files), size)]
     return common_lines.common_line_report(batches, min_documents=10, min_chars=1)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import duck, same
 from tests.conftest import data_dir
-from tidewater.plans import dashboard, ingest, mutations, quality, expected_sql as sql, storage
+from tidewater.plans import dashboard, ingest, mutations, quality, expected_sql as sql, reports, storage
 
 CASES = {
     "events_flat": (dashboard.events_flat, sql.EVENTS_FLAT),
@@ -48,6 +48,12 @@ CASES = {
     "compact_files": (storage.compact_files, sql.STORED_ROWS),
     "evolve_widen_type": (storage.evolve_widen_type, sql.WIDENED_NUMBERS),
     "raw_line_validation": (ingest.raw_line_validation, sql.UNREADABLE_LINES),
+    "hourly_volume_alerts": (reports.hourly_volume_alerts, sql.VOLUME_AGAINST_OTHER_DAYS),
+    "developer_retention": (reports.developer_retention, sql.RETURNING_DEVELOPERS),
+    "repository_name_history": (reports.repository_name_history, sql.REPOSITORY_NAME_PERIODS),
+    "stage_hourly_window": (ingest.stage_hourly_window, sql.NEWEST_DAY_BY_ARCHIVE_FILE),
+    "query_sql": (dashboard.query_sql, sql.EVENTS_AND_ACTORS_PER_TYPE),
+    "dashboard_refresh": (dashboard.dashboard_refresh, sql.ROWS_PER_CHART),
     "staging_coverage": (ingest.staging_coverage, sql.FIRST_DAY_COVERAGE),
 }
 

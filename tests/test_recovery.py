@@ -71,6 +71,54 @@ def test_a_commit_that_broke_off_can_run_again(spark, monkeypatch, name, step):
     assert content(broken.read()) == content(clean.read())
 
 
+WIDER = {
+    "erase": COMMITS["erase"],
+    # The batch brings a new field, so both catalog entries are declared anew.
+    "upsert": lambda spark, table: table.upsert(events(spark, BATCH).withColumn("org", F.struct("org.*", F.lit(None).cast("int").alias("size"))), SECOND),
+}
+
+
+@pytest.mark.parametrize("name, every", [("erase", 1), ("upsert", 6)])
+def test_a_stop_before_a_catalog_statement_can_be_repeated(spark, monkeypatch, name, every):
+    clean, alter, left = new_table(spark), EventTable._alter, []
+
+    def counts(self, statement):
+        left.append(statement)
+        alter(self, statement)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(EventTable, "_alter", counts)
+        WIDER[name](spark, clean)
+    past = lambda table: sorted(map(repr, table.history().select("id", "actor.login", "commit_time", "op").collect()))
+    for step in range(0, len(left), every):
+        broken, seen = new_table(spark), []
+
+        def breaks(self, statement):
+            seen.append(statement)
+            if len(seen) == step + 1:
+                raise OSError("made-up loss of the session")
+            alter(self, statement)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(EventTable, "_alter", breaks)
+            with pytest.raises(OSError):
+                WIDER[name](spark, broken)
+        again = EventTable(spark, broken.name, broken.root)
+        WIDER[name](spark, again)
+        assert content(again.read()) == content(clean.read()), left[step]
+        assert past(again) == past(clean), left[step]
+
+
+def test_an_erasure_leaves_no_row_in_any_file(spark):
+    table = new_table(spark)
+    COMMITS["upsert"](spark, table)
+    again = EventTable(spark, table.name, table.root)  # another object of the same run
+    assert again.erase(spark.createDataFrame([("ann",)], "login string"), "20240303000000000")
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(table.root)
+    assert not files.filter("actor.login = 'ann'").count() and files.filter("actor.login = 'bo'").count()
+    assert not again.superseded().count()
+
+
 def test_compaction_keeps_rows_without_a_type(spark):
     table = new_table(spark)
     for day in range(2, 6):
@@ -88,13 +136,13 @@ def test_only_whole_objects_are_valid_lines(spark):
     assert {r.line: r.ok for r in found.collect()} == lines
 
 
-def stage(folder, hour, ids, age_days=0):
-    """An hourly file of made-up events, some days old."""
+def stage(folder, hour, ids, age_days=0, more=()):
+    """An hourly file of made-up events and ``more`` lines, some days old."""
     day = os.path.join(folder, f"archive_file=2024-03-09-{hour}.json.gz")
     os.makedirs(day)
     rows = [{"id": f"{hour}-{i}", "type": "AB"[i % 2], "created_at": f"2024-03-09T{hour:02d}:00:00Z", "actor": {"login": "ann"}} for i in ids]
     with gzip.open(os.path.join(day, "part.txt.gz"), "wt") as file:
-        file.write("\n".join(map(json.dumps, rows)) + "\n")
+        file.write("\n".join([*map(json.dumps, rows), *more]) + "\n")
     written = os.path.getmtime(os.path.join(day, "part.txt.gz")) - 86400 * age_days
     os.utime(os.path.join(day, "part.txt.gz"), (written, written))
 

@@ -226,3 +226,63 @@ ROWS_AFTER_ERASURE = """
 SELECT id, type, actor.login AS actor_login, commit_time FROM activity
 WHERE actor.login IS NULL OR actor.login NOT IN (SELECT login FROM erasure_requests WHERE login IS NOT NULL)
 """
+
+VOLUME_AGAINST_OTHER_DAYS = """
+WITH hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2024-03-08 23:00', INTERVAL 1 HOUR)) AS hour),
+counts AS (
+  SELECT date_trunc('hour', try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS hour, count(*) AS events FROM activity GROUP BY 1),
+filled AS (SELECT h.hour, coalesce(c.events, 0) AS events FROM hours h LEFT JOIN counts c USING (hour)),
+usual AS (
+  SELECT a.hour, any_value(a.events) AS events, median(b.events) AS usual_events
+  FROM filled a JOIN filled b ON hour(a.hour) = hour(b.hour) AND a.hour <> b.hour GROUP BY a.hour)
+SELECT hour, CAST(events AS BIGINT) AS events, CAST(usual_events AS DOUBLE) AS usual_events,
+  CASE WHEN events * 2 < usual_events THEN 'drop' WHEN events > usual_events * 2 THEN 'spike' ELSE 'normal' END AS status
+FROM usual
+"""
+
+RETURNING_DEVELOPERS = FLAT_VIEW + """
+, days AS (
+  SELECT DISTINCT actor_login, CAST(event_time AS DATE) AS day FROM flat
+  WHERE actor_type = 'Human Developers' AND actor_login IS NOT NULL AND event_time IS NOT NULL),
+firsts AS (SELECT actor_login, min(day) AS first_day FROM days GROUP BY 1),
+sizes AS (SELECT first_day, count(*) AS newcomers FROM firsts GROUP BY 1)
+SELECT first_day, day, CAST(newcomers AS BIGINT) AS newcomers, CAST(count(*) AS BIGINT) AS developers,
+  CAST(count(*) AS DOUBLE) / newcomers AS share
+FROM days JOIN firsts USING (actor_login) JOIN sizes USING (first_day) GROUP BY first_day, day, newcomers
+"""
+
+REPOSITORY_NAME_PERIODS = """
+WITH named AS (
+  SELECT repo.id AS repo_id, repo.name AS repo_name, (try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS t FROM activity
+  WHERE repo.id IS NOT NULL AND repo.name IS NOT NULL AND try_cast(created_at AS TIMESTAMPTZ) IS NOT NULL),
+marked AS (
+  SELECT *, lag(repo_name) OVER (PARTITION BY repo_id ORDER BY t, repo_name) IS DISTINCT FROM repo_name AS starts FROM named),
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY repo_id ORDER BY t, repo_name) AS period FROM marked),
+periods AS (
+  SELECT repo_id, period, any_value(repo_name) AS repo_name, min(t) AS valid_from, CAST(count(*) AS BIGINT) AS events
+  FROM numbered GROUP BY repo_id, period)
+SELECT repo_id, repo_name, valid_from, lead(valid_from) OVER (PARTITION BY repo_id ORDER BY period) AS valid_to, events,
+  last_value(repo_name) OVER (PARTITION BY repo_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS current_name
+FROM periods
+"""
+
+NEWEST_DAY_BY_ARCHIVE_FILE = """
+WITH timed AS (SELECT id, created_at, (try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS t FROM activity),
+newest AS (SELECT date_trunc('hour', max(t)) AS hour FROM timed)
+SELECT id, created_at, strftime(t, '%Y-%m-%d-%-H') || '.json.gz' AS archive_file
+FROM timed, newest WHERE t >= hour - INTERVAL 23 HOUR AND t < hour + INTERVAL 1 HOUR
+"""
+
+EVENTS_AND_ACTORS_PER_TYPE = """
+SELECT type, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT actor.login) AS BIGINT) AS actors FROM activity GROUP BY type
+"""
+
+ROWS_PER_CHART = " UNION ALL ".join(
+    f"SELECT '{name}' AS chart, CAST(count(*) AS BIGINT) AS result_rows FROM ({text})" for name, text in {
+        "total_events_trend": TOTAL_EVENTS_TREND, "activity_heatmap": ACTIVITY_HEATMAP, "events_by_type": EVENTS_BY_TYPE,
+        "hourly_volume_top_types": HOURLY_VOLUME_TOP_TYPES, "top_repositories": TOP_REPOSITORIES, "top_developers": TOP_DEVELOPERS,
+        "top_organizations": TOP_ORGANIZATIONS, "event_type_share": EVENT_TYPE_SHARE, "recent_events": RECENT_EVENTS,
+        "trending_repositories": TRENDING_REPOSITORIES, "most_forked_repositories": MOST_FORKED_REPOSITORIES,
+        "pull_request_lifecycle": PULL_REQUEST_LIFECYCLE, "issue_resolution": ISSUE_RESOLUTION, "humans_vs_bots": HUMANS_VS_BOTS, "top_bots": TOP_BOTS,
+    }.items()
+)

@@ -110,13 +110,17 @@ def daily_ingest(
 
     Files under ``min_bytes`` are skipped.  An unparseable line fails the run
     before anything is written.  A run that wrote nothing fails, and so does a
-    failed quality check (after the commit, which is not undone).
+    failed quality check (after the commit, which is not undone).  Each line is
+    parsed once, into a table that the later steps read.
     """
     commit = commit or commit_instant(to_utc(now))
     staged = audit_coverage(archive.staging_coverage(spark, listing, lines, now, min_bytes))
-    batch = lines.filter(F.col("archive_file").isin(staged))
-    archive.require_readable(batch)
-    table.upsert(archive.events_only(archive.parse_events(batch)), commit)
+    checked = archive.checked_events(lines.filter(F.col("archive_file").isin(staged)))
+    where = fresh_dir(spark, "parsed")
+    checked.write.parquet(where)
+    parsed = spark.read.schema(checked.schema).parquet(where)
+    archive.refuse(parsed.filter("not readable"))
+    table.upsert(parsed.select("event.*"), commit)
     current = table.read()
     require_rows(current, commit)
     quality_gate(spark, current, now, fail=True)
@@ -197,22 +201,33 @@ def _outcome(run: Callable[[], object]) -> str:
     return "passed"
 
 
+def staged_day(spark: SparkSession, lines: DataFrame, listing: DataFrame, now: dt.datetime, min_bytes: int = archive.MIN_BYTES) -> tuple[int, DataFrame]:
+    """Stage the hourly files of a run's window in a new staging area; returns their number and the lines read from there."""
+    hours = archive.expected_hours(spark, now).join(listing.filter(F.col("size_bytes") >= min_bytes), "file_name", "left_semi")
+    names = [r.file_name for r in hours.select("file_name").collect()]
+    wanted = lines.filter(F.col("archive_file").isin(names))
+    if not names:
+        return 0, wanted
+    area = archive.stage_lines(wanted, fresh_dir(spark, "staging-area"))
+    return len(names), archive.read_staged_lines(spark, area)
+
+
 def run_days(spark: SparkSession, table: EventTable, lines: DataFrame, listing: DataFrame, runs: list[dt.datetime]) -> DataFrame:
     """Run `daily_ingest` once for each run time, repeat it at once, and report each run.
 
-    A failed day is logged with its cause; later days still run.
+    Every day has a staging area of its own, which takes the place of the one before.  A failed day is logged with its cause; later days still run.
     """
     report = []
     for now in runs:
         commit = commit_instant(now)
-        run = lambda now=now, commit=commit: daily_ingest(spark, table, lines, listing, now, commit)
+        staged, todays = staged_day(spark, lines, listing, now)
+        run = lambda now=now, commit=commit, todays=todays: daily_ingest(spark, table, todays, listing, now, commit)
         outcome = _outcome(run)
         if outcome != "passed":
             log.error("daily run of %s: %s", now, outcome)
         before = _row_hashes(table, "before-rerun")
         rows = table.read()
         committed, total = rows.agg(F.count_if(F.coalesce(F.col(COMMIT_COL) == commit, F.lit(False))), F.count("*")).first()
-        staged = archive.staging_coverage(spark, listing, lines, now).filter("status = 'staged'").count()
         _outcome(run)
         changes = _changed_rows(before, _row_hashes(table, "after-rerun"))
         report.append((now.strftime("%Y-%m-%d %H:%M:%S"), commit, staged, committed, total, outcome, changes))

@@ -71,12 +71,24 @@ class UnreadableLines(RuntimeError):
 
 def require_readable(lines: DataFrame, sample: int = 5) -> None:
     """Raise :class:`UnreadableLines` naming a few bad lines when any line is not one JSON object."""
-    bad = invalid_lines(lines).orderBy("archive_file", "line_no").limit(sample).collect()
-    if bad:
-        where = ", ".join(f"{r.archive_file}:{r.line_no}" for r in bad)
+    refuse(invalid_lines(lines), sample)
+
+
+def refuse(bad: DataFrame, sample: int = 5) -> None:
+    """Raise :class:`UnreadableLines` naming a few of the ``bad`` lines (archive_file, line_no), if there are any."""
+    found = bad.orderBy("archive_file", "line_no").limit(sample).collect()
+    if found:
+        where = ", ".join(f"{r.archive_file}:{r.line_no}" for r in found)
         raise UnreadableLines(f"unparseable archive lines, for example {where}")
 
 
+def checked_events(lines: DataFrame, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
+    """Every line with ``readable`` and, if it is, its ``event`` under the contract: one pass serves checks and ingest."""
+    marked = lines.select("archive_file", "line_no", "line", is_json_object(F.col("line")).alias("readable"))
+    event = F.when(F.col("readable"), F.from_json(F.col("line"), schema, {"mode": "PERMISSIVE"}))
+    return marked.select("archive_file", "line_no", "readable", event.alias("event"))
+
+
 def read_staged_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Read staged gzip JSON-lines files as (archive_file, line_no, line, file_size).
 
@@ -205,6 +217,16 @@ def stage_hourly(events: DataFrame, staging_dir: str) -> None:
     )
 
 
+def stage_lines(lines: DataFrame, staging_dir: str) -> str:
+    """Write raw archive lines as gzip text, one folder per archive file (``archive_file=<name>``), lines in order.
+
+    Files of a later call are added to the staging area, which is returned.
+    """
+    ordered = lines.repartition("archive_file").sortWithinPartitions("archive_file", "line_no").select("archive_file", "line")
+    ordered.write.mode("append").partitionBy("archive_file").option("compression", "gzip").text(staging_dir)
+    return staging_dir
+
+
 def read_staged_events(spark: SparkSession, staging_dir: str, schema: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Read staged JSON-lines events under the contract, failing on a malformed line."""
     df = (

@@ -16,10 +16,15 @@ content in place.  Superseded files stay until :meth:`EventTable.purge`.  One wr
 commit's history partition is registered last, as the sign of completion: a
 commit that broke off is not in the history, and running it again gives what
 one clean run gives.
+
+A catalog entry whose columns or files all change is built under a second name
+and takes the old entry's place once it is complete.  If the job stops between
+those two statements, the next use of the table finishes the change.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -39,6 +44,9 @@ COMPACTED_AT = "tidewater.compacted_at"
 #: Set once no key has two live rows; upserts and deletes keep it so.
 SINGLE_KEYS = "tidewater.single_keys"
 
+#: Set on a new catalog entry once all its partitions are registered.
+COMPLETE = "tidewater.complete"
+
 #: Name Spark uses for the folder and catalog partition of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,6 +70,11 @@ def _lit(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _plain(path: str) -> str:
+    """A path without its scheme, to compare names from different sources."""
+    return re.sub("^[a-z0-9]+:/*", "/", path)
+
+
 def _folder(value: str | None) -> str:
     """Folder name Spark's writer gives a partition value (nulls go to the default partition)."""
     if value is None:
@@ -95,13 +108,16 @@ class EventTable:
     event, which is derived from ``created_at``; unreadable times share one folder.
     """
 
+    #: Folders written by this process, by table root; `purge` removes nothing else.
+    _written_here: dict[str, list[str]] = {}
+
     def __init__(self, spark: SparkSession, name: str, root: str, partition_by: str = PARTITION, key: str = KEY):
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
         self.partition_by = partition_by
         self.key = key
-        self._made: list[str] = []
+        self._made = self._written_here.setdefault(self.root, [])
         use_utc(spark)
 
     # ------------------------------------------------------------------ catalog
@@ -118,20 +134,45 @@ class EventTable:
         """Rows with their partition column."""
         return rows.withColumn(EVENT_DATE, event_date(F.col(ORDERING))) if self.partition_by == EVENT_DATE else rows
 
-    def _properties(self) -> dict[str, str]:
-        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()}
+    def _alter(self, statement: str) -> None:
+        """Run one statement that changes the catalog."""
+        self.spark.sql(statement)
+
+    def _properties(self, name: str | None = None) -> dict[str, str]:
+        return {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name or self.name}").collect()}
 
-    def _set_property(self, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
+    def _set_property(self, key: str, value: str, name: str | None = None) -> None:
+        self._alter(f"ALTER TABLE {name or self.name} SET TBLPROPERTIES ({_lit(key)} = {_lit(value)})")
 
-    def _create(self, name: str, schema: T.StructType, partition_col: str, location: str) -> None:
+    def _create(
+        self, name: str, schema: T.StructType, partition_col: str, location: str, partitions: dict | None = None,
+        properties: dict[str, str] | None = None,
+    ) -> None:
+        """Put a new catalog entry in the place of ``name``: with the partitions found at ``location``, or those given."""
         cols = T.StructType([f for f in schema.fields if f.name != partition_col])
         part = [f for f in schema.fields if f.name == partition_col][0]
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl_columns(cols)}, `{part.name}` {ddl_type(part.dataType)}) "
+        following = f"{name}_next"
+        self._alter(f"DROP TABLE IF EXISTS {following}")
+        self._alter(
+            f"CREATE TABLE {following} ({ddl_columns(cols)}, `{part.name}` {ddl_type(part.dataType)}) "
             f"USING parquet PARTITIONED BY (`{partition_col}`) LOCATION {_lit(location)}"
         )
+        if partitions is None:
+            self._alter(f"ALTER TABLE {following} RECOVER PARTITIONS")
+        else:
+            self._repoint(following, partition_col, partitions)
+        for key, value in (properties or {}).items():
+            self._set_property(key, value, following)
+        self._set_property(COMPLETE, "true", following)
+        self._settle(name)
+
+    def _settle(self, name: str) -> str:
+        """Finish a change of the catalog entry ``name`` that is complete but has not taken its place; returns ``name``."""
+        following = f"{name}_next"
+        if self.spark.catalog.tableExists(following) and COMPLETE in self._properties(following):
+            self._alter(f"DROP TABLE IF EXISTS {name}")
+            self._alter(f"ALTER TABLE {following} RENAME TO {name}")
+        return name
 
     def _partitions(self, name: str) -> list[str | None]:
         rows = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
@@ -157,11 +198,11 @@ class EventTable:
         add = [(v, loc) for v, loc in locations.items() if loc is not None and v not in existing]
         for value, loc in locations.items():
             if loc is not None and value in existing:
-                self.spark.sql(f"ALTER TABLE {name} {self._spec(column, value)} SET LOCATION {_lit(loc)}")
+                self._alter(f"ALTER TABLE {name} {self._spec(column, value)} SET LOCATION {_lit(loc)}")
         if drop:
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(self._spec(column, v) for v in drop))
+            self._alter(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(self._spec(column, v) for v in drop))
         if add:
-            self.spark.sql(
+            self._alter(
                 f"ALTER TABLE {name} ADD " + " ".join(f"{self._spec(column, v)} LOCATION {_lit(loc)}" for v, loc in add)
             )
 
@@ -172,23 +213,25 @@ class EventTable:
     # ------------------------------------------------------------------ reading
     def read(self) -> DataFrame:
         """The live rows, in contract column order."""
+        self._settle(self.name)
         self.spark.catalog.refreshTable(self.name)
         return self._order(self.spark.table(self.name))
 
     def history(self) -> DataFrame:
         """The change history: accepted versions and delete markers, with ``commit_time`` and ``op``."""
+        self._settle(self.history_name)
         self.spark.catalog.refreshTable(self.history_name)
         return self._order(self.spark.table(self.history_name))
 
     def commits(self) -> list[str]:
         """Commit instants recorded in the history, oldest first (catalog metadata only)."""
-        return sorted(self._partitions(self.history_name))
+        return sorted(self._partitions(self._settle(self.history_name)))
 
     def has_commit(self, commit: str) -> bool:
         return commit in self.commits()
 
     def content_schema(self) -> T.StructType:
-        schema = self.spark.table(self.name).schema
+        schema = self.spark.table(self._settle(self.name)).schema
         return T.StructType([schema[c] for c in EVENT_FIELDS if c in schema.fieldNames()])
 
     # ------------------------------------------------------------------ creating
@@ -196,7 +239,7 @@ class EventTable:
     def create(
         cls, spark: SparkSession, name: str, root: str, rows: DataFrame, partition_by: str = PARTITION
     ) -> "EventTable":
-        """Write ``rows`` (event fields plus ``commit_time``) as a new table with its history.
+        """Write ``rows`` (``commit_time`` and all or some event fields, ``id`` and ``created_at`` among them) as a new table with its history.
 
         Rows are stored as given - repeats and null keys included - and each is
         recorded in the history as a version written at its own commit.
@@ -206,8 +249,7 @@ class EventTable:
         data = table._new_folder("data/initial")
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(data)
         table._create(name, rows.schema, partition_by, data)
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        table._write_history(as_versions(rows.select(*EVENT_FIELDS, COMMIT_COL)))
+        table._write_history(as_versions(rows.select(*[c for c in EVENT_FIELDS if c in rows.columns], COMMIT_COL)))
         return table
 
     def _write_history(self, history: DataFrame) -> None:
@@ -215,32 +257,25 @@ class EventTable:
         history = self._order(history)
         history.write.partitionBy(COMMIT_COL).parquet(location)
         self._create(self.history_name, history.schema, COMMIT_COL, location)
-        self.spark.sql(f"ALTER TABLE {self.history_name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.history_name)
 
     def _evolve(self, target: T.StructType) -> None:
         """Re-declare both catalog tables with a wider schema; stored files are not rewritten."""
-        if target == self.content_schema():
-            return
         for name, part, extra in (
-            (self.name, self.partition_by, [T.StructField(COMMIT_COL, T.StringType())]),
-            (self.history_name, COMMIT_COL, [T.StructField(OP, T.StringType()), T.StructField(COMMIT_COL, T.StringType())]),
+            (self._settle(self.history_name), COMMIT_COL, [T.StructField(OP, T.StringType()), T.StructField(COMMIT_COL, T.StringType())]),
+            (self._settle(self.name), self.partition_by, [T.StructField(COMMIT_COL, T.StringType())]),
         ):
             old = self.spark.table(name).schema
             fields = [f for f in target.fields] + [f for f in extra if f.name not in target.fieldNames()]
             schema = T.StructType([f if f.name != part else old[part] for f in fields])
             if part not in schema.fieldNames():
                 schema = T.StructType(schema.fields + [old[part]])
+            if {f.name: f.dataType for f in schema} == {f.name: f.dataType for f in old}:
+                continue
             locations = {v: self._location(name, part, v) for v in self._partitions(name)}
-            kept = {r[0]: r[1] for r in self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect() if r[0].startswith("tidewater.")}
+            kept = {key: value for key, value in self._properties(name).items() if key.startswith("tidewater.") and key != COMPLETE}
             root_location = [r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"][0]
-            self._create(name, schema, part, root_location)
-            if kept:
-                listed = ", ".join(f"{_lit(key)} = {_lit(value)}" for key, value in kept.items())
-                self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({listed})")
-            for value, loc in locations.items():
-                spec = _lit(NULL_PARTITION if value is None else value)
-                self.spark.sql(f"ALTER TABLE {name} ADD PARTITION (`{part}` = {spec}) LOCATION {_lit(loc)}")
+            self._create(name, schema, part, root_location, locations, kept)
             self.spark.catalog.refreshTable(name)
 
     # ------------------------------------------------------------------ commits
@@ -333,6 +368,7 @@ class EventTable:
             return False
         current = self.read()
         keys = ids.select(self.key).filter(F.col(self.key).isNotNull()).distinct()
+        keys = self._saved(keys, "chosen")  # a choice such as "any row" must not change from use to use
         matched = current.join(keys, self.key, "left_semi").select(current.columns)
         marked = update_rows(matched, keys, created_at, commit, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -345,20 +381,29 @@ class EventTable:
         return True
 
     def erase(self, requests: DataFrame, commit: str) -> bool:
-        """Erase every row of the requested logins from the live table and from the whole history.
+        """Erase every row of the requested logins from the live table, the whole history and the files.
 
-        The history is rewritten without any version of those logins, so no
-        readable snapshot holds them; the live change is then a delete commit
-        (markers for the erased keys).  Raw staged files are not touched.
+        The live rows go by a delete commit.  Then the history is rewritten
+        without any version of those logins, so no readable snapshot holds them,
+        and the files of this run that still do are deleted.  Each step looks at
+        what is left, so an erasure that broke off anywhere can be repeated.
+        Raw staged files are not touched.
         """
-        if self.has_commit(commit):
-            return False
-        self._write_history(erase_logins(self.history(), requests))
-        current = self.read()
-        doomed = erased_rows(current, requests)
-        affected = [r[0] for r in doomed.select(self.partition_by).distinct().collect()]
-        self._commit(erase_logins(current, requests), affected, delete_markers(doomed, commit), commit)
-        return True
+        done = self.has_commit(commit)
+        versions = erased_rows(self.history(), requests)
+        if not done:
+            current = self.read()
+            doomed = erased_rows(current, requests)
+            survivors = erase_logins(current, requests)
+            affected = [r[0] for r in doomed.select(self.partition_by).distinct().collect()]
+            # From the history, as the live rows may have gone in a run that broke off.
+            gone = versions.select(self.key).join(survivors.select(self.key), self.key, "left_anti")
+            self._commit(survivors, affected, delete_markers(gone, commit), commit)
+        if not done or not versions.isEmpty():
+            self._write_history(erase_logins(self.history(), requests))
+            self.purge()
+            return True
+        return False
 
     def rewrite_history(self, kept: DataFrame) -> None:
         """Replace the history with ``kept`` (for retention); the live table is unchanged."""
@@ -374,16 +419,45 @@ class EventTable:
         if not self.has_commit(commit):
             raise ValueError(f"commit {commit} is not in the history")
         rows = self._order(self._placed(snapshot_as_of(self.history(), commit)))
-        if not self.spark.catalog.tableExists(self.name):
-            self._create(self.name, rows.schema, self.partition_by, self._new_folder("data/restored"))
+        if not self.spark.catalog.tableExists(self._settle(self.name)):
+            self._create(self.name, rows.schema, self.partition_by, self._new_folder("data/restored"), {})
         wanted = [r[0] for r in rows.select(self.partition_by).distinct().collect()]
         self._replace(rows.hint("rebalance", self.partition_by), list({*wanted, *self._partitions(self.name)}), "data/restored")
         if self._properties().get(COMPACTED_AT, "") > commit:
             self._set_property(COMPACTED_AT, commit)
         self._set_property(SINGLE_KEYS, "true")
+        for name in [t.tableName for t in self.spark.sql(f"SHOW TABLES LIKE '{self.name}_*'").collect()]:
+            if name != self.history_name:  # records of the undone commits
+                self._repoint(name, COMMIT_COL, {later: None for later in self._partitions(name) if later > commit})
         self._repoint(self.history_name, COMMIT_COL, {later: None for later in self.commits() if later > commit})
         self.spark.catalog.refreshTable(self.history_name)
 
+    # ------------------------------------------------------------------ records beside the events
+    def _saved(self, rows: DataFrame, what: str) -> DataFrame:
+        """The rows as written to a new folder of the table."""
+        folder = self._new_folder(what)
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def record(self, kind: str, rows: DataFrame, commit: str) -> None:
+        """Keep ``rows`` about a commit in the catalog table ``<name>_<kind>``; a repeated commit replaces its own."""
+        name = f"{self.name}_{kind}"
+        folder = self._new_folder(kind)
+        rows.write.parquet(f"{folder}/{COMMIT_COL}={commit}")
+        if not self.spark.catalog.tableExists(self._settle(name)):
+            self._create(name, rows.withColumn(COMMIT_COL, F.lit(commit)).schema, COMMIT_COL, folder, {})
+        self._repoint(name, COMMIT_COL, {commit: f"{folder}/{COMMIT_COL}={commit}"})
+
+    def records(self, kind: str) -> DataFrame:
+        """What `record` keeps under ``kind``, with ``commit_time``."""
+        self.spark.catalog.refreshTable(f"{self.name}_{kind}")
+        return self.spark.table(f"{self.name}_{kind}")
+
+    def recorded(self, kind: str) -> list[str]:
+        """The commits that `record` keeps rows for under ``kind``."""
+        name = self._settle(f"{self.name}_{kind}")
+        return sorted(self._partitions(name)) if self.spark.catalog.tableExists(name) else []
+
     # ------------------------------------------------------------------ maintenance
     def retain(self, commits: int = 5) -> None:
         """Drop versions that none of the last ``commits`` commits can see from the history.
@@ -406,29 +480,42 @@ class EventTable:
             self.spark.catalog.refreshTable(self.history_name)
 
     def purge(self) -> tuple[int, int]:
-        """Delete superseded files; returns how many there were and their bytes.
+        """Delete superseded files of the table; returns how many there were and their bytes.
 
-        Only folders that this object has written are looked at, so files of
-        earlier sessions stay.  Readers that still use an older state of the
-        table must have finished.
+        Only folders that this process has written are looked at, through
+        whichever object; what other runs left is named by `superseded`.
+        Readers that still use an older state of the table must have finished.
         """
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path
         system = path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
-        tables = ((self.name, self.partition_by), (self.history_name, COMMIT_COL))
-        used = {
-            system.makeQualified(path(self._location(name, column, value))).toString()
-            for name, column in tables for value in self._partitions(name)
-        }
+        used = self._used_folders()
         files = size = 0
-        for folder in filter(lambda made: system.exists(path(made)), self._made):
-            for entry in system.listStatus(path(folder)):
-                if entry.isDirectory() and entry.getPath().toString() not in used:
-                    summary = system.getContentSummary(entry.getPath())
+        for folder in [made for made in self._made if system.exists(path(made))]:
+            entries = [e.getPath() for e in system.listStatus(path(folder)) if e.isDirectory()]
+            for entry in entries or [path(folder)]:
+                if _plain(entry.toString()) not in used:
+                    summary = system.getContentSummary(entry)
                     files, size = files + summary.getFileCount(), size + summary.getLength()
-                    system.delete(entry.getPath(), True)
+                    system.delete(entry, True)
         return files, size
 
+    def _used_folders(self) -> set[str]:
+        """Folders with files of the live table, its history or its records."""
+        tables = [r.tableName for r in self.spark.sql(f"SHOW TABLES LIKE '{self.name.rsplit('.', 1)[-1]}*'").collect()]
+        used: set[str] = set()
+        for name in tables:
+            self.spark.catalog.refreshTable(name)
+            used |= {unquote(_plain(file.rsplit("/", 1)[0])) for file in self.spark.table(name).inputFiles()}
+        return used
+
+    def superseded(self) -> DataFrame:
+        """Files (``path``, ``length``) under the table's root that no readable state needs, whichever run wrote them."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(self.root)
+        used = self.spark.createDataFrame([(folder,) for folder in self._used_folders()], "folder string")
+        folder = F.regexp_replace(F.regexp_replace("path", "/[^/]*$", ""), "^[a-z0-9]+:/*", "/")
+        return files.select("path", "length", folder.alias("folder")).join(used, "folder", "left_anti").drop("folder")
+
     def compact(self, target_bytes: int = 120 * 1024 * 1024, every: int = 4) -> bool:
         """Merge small files when ``every`` commits have passed since the last compaction.
 

@@ -1,13 +1,16 @@
 """Incremental ingest of staged hourly archive files with Structured Streaming.
 
-The staging folder is a file stream.  Each micro-batch is one commit: its
-lines are numbered per file, lines that are not JSON objects are set aside in
-a quarantine table with their file and line number, the rest are read under
-the event contract and upserted into the stored table (the table is the
-state; there is no watermark, so late corrections are never dropped).  The
-stream's checkpoint remembers consumed files, so a restart continues with new
-files only, and a replayed micro-batch reuses its commit instant, which the
-table recognises and skips.
+The staging folder is a file stream.  The files of a micro-batch are dealt into
+commits by their listed sizes.  In each commit the lines are numbered per file,
+lines that are not JSON objects are set aside with their file and line number,
+and the rest are read under the event contract and upserted into the stored
+table (the table is the state; there is no watermark, so late corrections are
+never dropped).
+
+The stream's checkpoint remembers consumed files, so a restart continues with
+new files only.  A micro-batch that is replayed after a stop has the same
+commits: those that are complete are skipped, and another one replaces its own
+log of files and rejected lines, so each file and each bad line is kept once.
 """
 
 from __future__ import annotations
@@ -53,17 +56,25 @@ def batch_commit(table: EventTable, stream: str, batch_id: int) -> str:
     return commit
 
 
-def staged_line_stream(
-    spark: SparkSession, staging_dir: str, max_bytes: int | None = None, max_file_age: str = "36500d"
-) -> DataFrame:
+def deal(files: list[tuple[str, int]], max_bytes: int | None) -> list[list[str]]:
+    """Paths of ``files`` (path, size) in groups of at most ``max_bytes``, in path order; a larger file is alone."""
+    groups, room = [], 0
+    for path, size in sorted(files):
+        if not groups or (max_bytes is not None and size > room):
+            groups.append([])
+            room = max_bytes or 0
+        groups[-1].append(path)
+        room -= size
+    return groups
+
+
+def staged_line_stream(spark: SparkSession, staging_dir: str, max_file_age: str = "36500d") -> DataFrame:
     """Text stream over the staging folder with each line's file path and size.
 
     Spark ignores files older than the newest one by ``max_file_age``; the
     default keeps backfills and copies with old time stamps.
     """
     reader = spark.readStream.format("text").option("maxFileAge", max_file_age)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     raw = reader.load(staging_dir)
     return raw.select("value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size"))
 
@@ -89,56 +100,63 @@ def ingest_files(
     fields: list[str] | None = None,
     drop_null_keys: bool = False,
 ) -> dict:
-    """Drain the staging folder into ``table``, one commit per micro-batch; return run statistics.
+    """Drain the staging folder into ``table`` and return run statistics.
 
     ``listing`` (file_name, size_bytes) gives the staged size of each file;
     without it the file's own size is used.  Files under ``min_bytes`` are
-    skipped.  ``max_bytes`` caps the bytes read per micro-batch (one larger
-    file may form a batch alone).  With ``gate`` the quality gate checks
+    skipped.  ``max_bytes`` caps the listed bytes of the files in one commit (one
+    larger file is a commit alone).  With ``gate`` the quality gate checks
     the rows of every commit, as of the end of its newest hourly file, and
-    stops the run on a failed check; a commit whose rows all lost is not checked.  Quarantined lines
-    go to ``<table root>/quarantine``.  Raises :class:`NoNewFiles` when the run
-    read no new file.
+    stops the run on a failed check; a commit whose rows all lost is not checked.
+    ``table.records("files")`` logs the files read, ``table.records("rejected")``
+    holds the lines that are no JSON object.  Raises :class:`NoNewFiles` when the
+    run read no new file.
     """
-    quarantine = f"{table.root}/quarantine"
     fields = fields or EVENT_FIELDS
-    sizes = (
-        listing.select(F.col("file_name").alias("archive_file"), F.col("size_bytes").alias("_staged_size"))
-        if listing is not None
-        else None
-    )
     stats = {"batches": 0, "files": 0, "lines": 0}
 
+    def chosen_files(batch: DataFrame) -> list[tuple[str, int]]:
+        """Path and size of the files that are large enough: one short row for each."""
+        name = F.regexp_extract("file_path", archive.ARCHIVE_NAME, 1).alias("file_name")
+        files = batch.select("file_path", name, "file_size").distinct()
+        if listing is not None:
+            files = files.drop("file_size").join(listing.select("file_name", F.col("size_bytes").alias("file_size")), "file_name")
+        return [tuple(r) for r in files.filter(F.col("file_size") >= min_bytes).select("file_path", "file_size").collect()]
+
+    def commit_files(lines: DataFrame, commit: str) -> None:
+        good = archive.is_json_object(F.col("line"))
+        table.record("rejected", lines.filter(~good).select("archive_file", "line_no", "line"), commit)
+        table.record("files", lines.groupBy("archive_file").agg(F.count(F.lit(1)).alias("lines")), commit)
+        events = archive.events_only(archive.parse_events(lines)).select(*fields)
+        table.upsert(events.filter(F.col(KEY).isNotNull()) if drop_null_keys else events, commit)
+
+    def check(lines: DataFrame, commit: str) -> None:
+        own = table.read().filter(F.col(COMMIT_COL) == commit)
+        if not own.isEmpty():
+            hour = F.to_timestamp(F.substring_index("archive_file", ".", 1), "yyyy-MM-dd-H")
+            end = lines.agg(F.date_format(F.max(hour) + F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
+            quality_gate(spark, own, end, fail=True)
+
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        commit = batch_commit(table, checkpoint, batch_id)
-        lines = _lines(batch)
-        if sizes is not None:
-            lines = lines.join(sizes, "archive_file", "left").withColumn("file_size", F.col("_staged_size"))
-        lines = lines.filter(F.coalesce(F.col("file_size") >= min_bytes, F.lit(False))).persist()
-        try:
-            bad = lines.filter(~archive.is_json_object(F.col("line"))).select(
-                "archive_file", "line_no", "line", F.lit(batch_id).alias("batch_id")
-            )
-            if not table.has_commit(commit):
-                bad.write.mode("append").parquet(quarantine)
-            events = archive.events_only(archive.parse_events(lines)).select(*fields)
-            if drop_null_keys:
-                events = events.filter(F.col(KEY).isNotNull())
-            table.upsert(events, commit)
-            own = table.read().filter(F.col(COMMIT_COL) == commit)
-            if gate and not own.isEmpty():
-                hour = F.to_timestamp(F.substring_index("archive_file", ".", 1), "yyyy-MM-dd-H")
-                end = lines.agg(F.date_format(F.max(hour) + F.expr("INTERVAL 1 HOUR"), "yyyy-MM-dd'T'HH:mm:ss'Z'")).first()[0]
-                quality_gate(spark, own, end, fail=True)
-            counted = lines.agg(F.count_distinct("archive_file"), F.count(F.lit(1))).first()
+        first = _parse_instant(batch_commit(table, checkpoint, batch_id))
+        for number, paths in enumerate(deal(chosen_files(batch), max_bytes)):
+            commit = commit_instant(first + dt.timedelta(milliseconds=number))
+            if table.has_commit(commit):
+                continue
+            lines = _lines(batch.filter(F.col("file_path").isin(paths))).persist()
+            try:
+                commit_files(lines, commit)
+                if gate:
+                    check(lines, commit)
+                read = table.records("files").filter(F.col(COMMIT_COL) == commit).agg(F.count(F.lit(1)), F.sum("lines")).first()
+            finally:
+                lines.unpersist()
             stats["batches"] += 1
-            stats["files"] += counted[0]
-            stats["lines"] += counted[1]
-        finally:
-            lines.unpersist()
+            stats["files"] += read[0]
+            stats["lines"] += read[1] or 0
 
     query = (
-        staged_line_stream(spark, staging_dir, max_bytes)
+        staged_line_stream(spark, staging_dir)
         .writeStream.foreachBatch(commit_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -104,14 +104,18 @@ def view_logits(documents: DataFrame, carried: Column, weights: list[np.ndarray]
     return rows.mapInArrow(run, f"document {kind}, by_text double, by_metadata double")
 
 
-def surest_documents(documents: DataFrame, weights: list[np.ndarray], most: int) -> list[tuple[int, int, np.ndarray]]:
+def surest_documents(
+    documents: DataFrame, weights: list[np.ndarray], most: int, labelled: DataFrame | None = None
+) -> list[tuple[int, int, np.ndarray]]:
     """For each view the documents that the other view is surest about, as (view, label, features of the view).
 
-    All documents are scored; at most ``most`` for each view and label, those
+    All documents are scored, and those named in ``labelled`` (``doc_id``) are left
+    out by their ids, so that no text is moved.  At most ``most`` for each view and label, those
     with the clearest scores, and sure to 95 %, come back, as feature vectors.
     """
     identified = documents.where("doc_id is not null")
     scored = written(view_logits(identified, F.struct("doc_id"), weights).select("document.doc_id", *LOGITS), "view-scores")
+    scored = scored if labelled is None else scored.join(labelled, "doc_id", "left_anti")
     chosen = []
     for view, judge in enumerate(reversed(LOGITS)):
         for label, sign in ((0, -1), (1, 1)):
@@ -140,9 +144,9 @@ def quality(documents: DataFrame, labels: DataFrame, *, per_class: int = 2000, m
     languages are values of their own.  Without usable labels every score is 0.5.
     """
     learned = sample(documents, labels, "quality", per_class, max_chars)
-    others = documents.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_anti")
+    known = labels.where("quality is not null").select("doc_id")
     if len({row.label for row in learned}) == 2:
-        weights, combined = co_train(learned, lambda now: surest_documents(others, now, most))
+        weights, combined = co_train(learned, lambda now: surest_documents(documents, now, most, known))
     else:
         weights, combined = [np.zeros(PAIRS + 3), np.zeros(3 * PLACES + 1)], np.zeros(3)
     by_text, by_metadata, constant = map(float, combined)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import duck, same
 from tests.conftest import data_dir
-from tidewater.plans import dashboard, ingest, mutations, quality, expected_sql as sql, reports, storage
+from tidewater.plans import dashboard, ingest, mutations, quality, expected_sql as sql, reports, storage, streams
 
 CASES = {
     "events_flat": (dashboard.events_flat, sql.EVENTS_FLAT),
@@ -46,6 +46,8 @@ CASES = {
     "write_by_date": (storage.write_by_date, sql.ROWS_BY_DAY),
     "register_table": (storage.register_table, sql.ROWS_PER_TYPE),
     "compact_files": (storage.compact_files, sql.STORED_ROWS),
+    "cluster_table": (storage.cluster_table, sql.ROWS_WITH_REPOSITORY),
+    "missing_hour_alerts": (streams.missing_hour_alerts, sql.HOURS_NOT_STAGED_IN_TIME),
     "evolve_widen_type": (storage.evolve_widen_type, sql.WIDENED_NUMBERS),
     "raw_line_validation": (ingest.raw_line_validation, sql.UNREADABLE_LINES),
     "hourly_volume_alerts": (reports.hourly_volume_alerts, sql.VOLUME_AGAINST_OTHER_DAYS),

@@ -266,6 +266,20 @@ SELECT repo_id, repo_name, valid_from, lead(valid_from) OVER (PARTITION BY repo_
 FROM periods
 """
 
+HOURS_NOT_STAGED_IN_TIME = """
+WITH files AS (
+  SELECT date_trunc('hour', hour_start AT TIME ZONE 'UTC') AS hour, staged_at AT TIME ZONE 'UTC' AS staged, size_bytes FROM archive_files),
+watched AS (
+  SELECT unnest(generate_series(min(hour), max(staged), INTERVAL 1 HOUR)) AS hour_start, max(staged) AS newest FROM files),
+judged AS (
+  SELECT w.hour_start, w.hour_start + INTERVAL 4 HOUR AS due_at,
+    min(f.staged) FILTER (f.size_bytes >= 1024) AS arrived_at, count(f.staged) AS any_size
+  FROM watched w LEFT JOIN files f ON f.hour = w.hour_start WHERE w.hour_start + INTERVAL 4 HOUR < w.newest GROUP BY 1)
+SELECT hour_start, due_at,
+  CASE WHEN arrived_at IS NOT NULL THEN 'late' WHEN any_size > 0 THEN 'too_small' ELSE 'missing' END AS status, arrived_at
+FROM judged WHERE arrived_at IS NULL OR arrived_at > due_at
+"""
+
 NEWEST_DAY_BY_ARCHIVE_FILE = """
 WITH timed AS (SELECT id, created_at, (try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS t FROM activity),
 newest AS (SELECT date_trunc('hour', max(t)) AS hour FROM timed)
@@ -273,6 +287,8 @@ SELECT id, created_at, strftime(t, '%Y-%m-%d-%-H') || '.json.gz' AS archive_file
 FROM timed, newest WHERE t >= hour - INTERVAL 23 HOUR AND t < hour + INTERVAL 1 HOUR
 """
 
+ROWS_WITH_REPOSITORY = "SELECT id, type, created_at, commit_time, repo.name AS repo_name FROM activity"
+
 EVENTS_AND_ACTORS_PER_TYPE = """
 SELECT type, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT actor.login) AS BIGINT) AS actors FROM activity GROUP BY type
 """

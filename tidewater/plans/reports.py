@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import drift, lifecycles, summaries, volume
+from tidewater.operators import behaviour, drift, lifecycles, summaries, volume
 from tidewater.operators.flat import events_flat
 from tidewater.plans.common import commit_sequence, evolved_inputs, replay, stored_table
 from tidewater.schema import COMMIT_COL
@@ -40,6 +40,16 @@ def developer_retention(spark: SparkSession, root: str) -> DataFrame:
     return lifecycles.developer_retention(events_flat(read_table(spark, root, "activity")))
 
 
+def bots_by_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    """Every actor's pauses between events, and whether they look automated; agreement with names is logged."""
+    patterns = behaviour.acting_patterns(read_table(spark, root, "activity"))
+    where = fresh_dir(spark, "acting-patterns")
+    patterns.write.parquet(where)
+    found = spark.read.schema(patterns.schema).parquet(where)
+    log.info("automated actors against bot names: precision %s, recall %s", *behaviour.agreement_with_names(found).first())
+    return found
+
+
 def hourly_volume_alerts(
     spark: SparkSession, root: str, first_day: str = "2024-03-01", last_day: str = "2024-03-08", factor: float = 2
 ) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.time import event_date
+from tidewater.functions.time import event_date, event_time, hour_start, utc_value
 from tidewater.operators.evolution import evolve_schema, schema_change_report
 from tidewater.plans.common import content_schema, stored_table
 from tidewater.plans.mutations import upserted_table
 from tidewater.schema import BATCH_COMMIT_COL, COMMIT_COL, stored_schema
 from tidewater.session import fresh_dir
+from tidewater.sources.clustering import FILE_BYTES, cluster, files_opened
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import register_table as publish
 
+log = logging.getLogger(__name__)
+
 
 def write_by_type_to(events: DataFrame, path: str, partition_by: str = "type") -> DataFrame:
     """Write events as Parquet with one folder per ``type`` value; returns the folder read back."""
@@ -63,6 +68,19 @@ def compact_files(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("id", "type", "created_at", COMMIT_COL)
 
 
+def cluster_table(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """The stored table laid out by repository and time, read back; what two sample lookups open is logged."""
+    table = stored_table(spark, root, "clustered")
+    cluster(table, file_bytes)
+    rows = table.read()
+    newest = utc_value(rows, F.max(hour_start(event_time(F.col("created_at")))))
+    some_repo = rows.agg(F.max("repo.name")).first()[0]
+    for lookup in ({"hour": newest}, {"repo_name": some_repo}):
+        for part, opened, files in files_opened(table, **lookup).collect():
+            log.info("%s: opens %s of %s files of %s", lookup, opened, files, part)
+    return rows.select("id", "type", "created_at", COMMIT_COL, F.col("repo.name").alias("repo_name"))
+
+
 def schema_change_check(spark: SparkSession, root: str) -> DataFrame:
     """Classify every leaf of the incoming batches' schema against the stored table's."""
     stored = read_table(spark, root, "activity").schema

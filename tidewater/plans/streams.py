@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.common import stored_table
 from tidewater.session import fresh_dir
-from tidewater.sources.archive import stage_lines
+from tidewater.sources.archive import MIN_BYTES, stage_lines
 from tidewater.sources.dataset import read_table
 from tidewater.sources.table import EventTable
+from tidewater.streaming.arrivals import WAIT, watch_arrivals
 from tidewater.streaming.counts import live_type_counts, type_count_state
 from tidewater.streaming.ingest import ingest_files
 
@@ -59,3 +62,11 @@ def live_type_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     where = fresh_dir(spark, "type-counts")
     state = type_count_state(spark, "type_counts_" + where.rsplit("-", 1)[-1], where)
     return live_type_counts(spark, state, staging, f"{where}/_checkpoint", read_table(spark, root, "archive_files"))
+
+
+def missing_hour_alerts(spark: SparkSession, root: str, wait: dt.timedelta = WAIT, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Hourly files that were not staged in time, from the listing read as a stream."""
+    schema = read_table(spark, root, "archive_files").schema
+    # A stream takes a pattern or a folder, not the path of one file.
+    listing = spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/archive_files.parquet*")
+    return watch_arrivals(listing, fresh_dir(spark, "arrivals"), wait, min_bytes)

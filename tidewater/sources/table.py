@@ -307,6 +307,10 @@ class EventTable:
         })
         self.spark.catalog.refreshTable(self.name)
 
+    def rewrite(self, rows: DataFrame, folder: str) -> None:
+        """Store the live rows anew as laid out in ``rows``, which must hold them all."""
+        self._replace(rows, self._partitions(self.name), folder)
+
     def upsert(self, batch: DataFrame, commit: str) -> bool:
         """Apply one batch as keyed upserts under ``commit``; False when that commit was already applied.
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -315,3 +316,41 @@ def test_long_clean_texts_are_good():
     rows = [row("s", "en", prose(dice.randint(100, 2500), known if good else dice.sample(known, 60)), good) for good in [0] * 200 + [1] * 200]
     (weights, _), combined = quality.co_train(rows)
     assert combined[0] > 0 and quality.text_view(prose(400_000, known)) @ weights[:-1] + weights[-1] > 0
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Creative Commons Attribution, Creative Commons Attribution", ""),
+    ("Creative Commons Attribution. " * 4 + "Creative Commons Attribution-NonCommercial", "cc-by-nc"),
+    ("Creative Commons Attribution-ShareAlike and, far from it, Creative Commons Attribution-NonCommercial", "cc-by-nc,cc-by-sa"),
+])
+def test_repeated_phrases_are_no_notice(spark, text, labels):
+    assert licenses.license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
+
+
+def test_each_copy_of_a_notice_has_its_span(spark):
+    notice = licenses.NOTICES[0][1]
+    changed = notice.replace("free of charge", "entirely free of any charge")
+    spans = licenses.license_spans(spark.createDataFrame([(1, f"{notice} and {changed} {notice}")], "doc_id long, text string"))
+    size = len(notice.split())
+    expected = [(0, size - 1), (size + 1, 2 * size + 2), (2 * size + 3, 3 * size + 2)]
+    assert sorted((r["first"], r["last"]) for r in spans.collect() if r.label) == expected
+
+
+def test_access_tokens_lead_to_their_word(spark):
+    # Made-up tokens: hexadecimal ones teach the word, which then leads to one of another form.
+    texts = [f'token = "{i:02x}{"a7" * 19}" is set' for i in range(10, 22)] + ["token = ab47-11xyz", "the number ab47-11xyz"]
+    found = personal_data.personal_data_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    assert all(spans[i] == "found:9:49" for i in range(12)) and spans[12] == "found:8:18" and spans[13] == ""
+
+
+def test_long_runs_of_one_character_are_counted_in_pieces():
+    title = "a table " + "=" * 80 + " with a title and some words below it"
+    passages = benchmark_leaks.Passages([(1, "=" * 80), (2, title)], benchmark_leaks.EDIT_SHARE)
+    tracemalloc.start()
+    found = passages.search("x" * 50 + "=" * 200_000 + " end. " + title)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(start for item, start, _, _ in found if item == 0) == [*range(50, 200_050, 80), 200_064]
+    assert [place for place in found if place[0] == 1] == [(1, 200_056, 200_056 + len(title), 0)]
+    assert peak < 300e6

@@ -9,8 +9,9 @@ band that reaches the bound is verified by alignment within the band.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ Q = 8
 EDIT_SHARE = 0.08
 BLOCK_CHARS = 8_000_000
 FILTER_BITS = 22
+PAIRS_AT_ONCE = 1 << 20
 
 
 def plain(text: Column) -> Column:
@@ -69,19 +71,27 @@ class Passages:
         same = which < len(self.hashes)
         same[same] = self.hashes[which[same]] == found[at[same]]
         at, which = at[same], which[same]
-        counts = self.counts[which]
-        entries = np.repeat(self.first[which] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        items, diagonals = self.items[entries], np.repeat(at, counts) - self.places[entries]
-        band = diagonals // self.width + 1
         span = len(text) // self.width + 3
         offset = int(self.places.max(initial=0)) // self.width + 2
-        keys = items * (span + offset) + band + offset
-        keys, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)  # each band covers two widths
+        # A repeated character pairs each of its places with many; they are counted in pieces of bounded size.
+        pieces = np.cumsum(self.counts[which]) // PAIRS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(pieces)) + 1
+        counted = [self._shared(*piece, span, offset) for piece in zip(np.split(at, cuts), np.split(which, cuts))]
+        keys, piece = np.unique(np.concatenate([keys for keys, _ in counted]), return_inverse=True)
+        shared = np.bincount(piece, np.concatenate([shared for _, shared in counted]), len(keys))
         enough = shared >= self.bounds[keys // (span + offset)]
         for key in keys[enough].tolist():
             low = (key % (span + offset) - offset - 1) * self.width
             yield key // (span + offset), low, low + 2 * self.width - 1
 
+    def _shared(self, at: np.ndarray, which: np.ndarray, span: int, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bands, as numbers, and how many of the q-grams at these places of the text they share with a passage."""
+        counts = self.counts[which]
+        entries = np.repeat(self.first[which] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        band = (np.repeat(at, counts) - self.places[entries]) // self.width + 1
+        keys = self.items[entries] * (span + offset) + band + offset
+        return np.unique(np.concatenate([keys, keys - 1]), return_counts=True)  # each band covers two widths
+
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
         """Passage, start, end and edits of every place where a passage stands, best place first where they overlap."""
         found = []
@@ -102,11 +112,14 @@ class Passages:
                 exact = text.find(self.texts[item], exact + 1)
         kept: dict[int, list] = {}
         for cost, item, start, end in sorted(set(found)):
-            if all(end <= a or start >= b for a, b, _ in kept.get(item, [])):
-                kept.setdefault(item, []).append((start, end, cost))
+            places = kept.setdefault(item, [])  # in order, as none overlap
+            i = bisect(places, (start,))
+            if (i == 0 or places[i - 1][1] <= start) and (i == len(places) or places[i][0] >= end):
+                places.insert(i, (start, end, cost))
         return [(item, start, end, cost) for item, places in kept.items() for start, end, cost in places]
 
 
+@lru_cache(maxsize=1024)  # repeated characters give equal regions over and over
 def align(passage: str, region: str, edits: int) -> tuple[int, int, int] | None:
     """Start, end and edits of the best place of a passage in a region, if within ``edits``.
 

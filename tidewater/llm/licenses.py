@@ -4,7 +4,8 @@ Every run of three words votes for the places where it stands in a known
 notice.  Votes for one notice that lie on one diagonal (place in the text less
 place in the notice) come from one copy of it; where words were put in or left
 out, the copy goes on along a neighbouring diagonal.  Neighbours are merged and
-the spans verified by how much of the notice they cover.
+the spans verified by how many different places of the notice they cover, so
+the repetition of one phrase does not count as a notice.
 """
 
 from __future__ import annotations
@@ -71,14 +72,14 @@ def license_spans(
     text_column: str = "text",
     phrases: tuple = PHRASES,
     notices: tuple = NOTICES,
-    drift: int = 3,
+    drift: int = 10,
     least_share: float = 0.7,
 ) -> DataFrame:
     """``row``, ``id``, ``n_words`` and one license span per row: ``label``, ``exact``, ``first``, ``last``, ``share``.
 
     Phrases and notices have three words or more.  A phrase must stand complete
     on one diagonal; a notice needs ``least_share`` of its word runs on diagonals
-    at most ``drift`` apart.  ``first`` and ``last`` are word places.  A document
+    at most ``drift`` apart, which is how many words may be put in or left out.  ``first`` and ``last`` are word places.  A document
     without a span, an empty or null text included, has one row with nulls; rows
     that repeat stay apart by ``row``.  Other columns are left out.
     """
@@ -90,22 +91,25 @@ def license_spans(
     document = ["row", "id", "n_words"]
     template = ["template", "label", "exact", "grams"]
     placed = votes.select(*document, "g.at", "g.gram").join(F.broadcast(known), "gram", "left")
-    diagonals = placed.groupBy(*document, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
-    )
+    start, end = F.col("diagonal") + F.array_min("places"), F.col("diagonal") + F.array_max("places")
+    diagonals = placed.groupBy(*document, *template, (F.col("at") - F.col("place")).cast("long").alias("diagonal")).agg(F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > drift)
-    bands = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("band", F.sum("apart").over(order))
-    merged = bands.groupBy(*document, *template, "band").agg(
-        F.least(F.lit(1.0), F.sum("votes") / F.first("grams")).alias("share"),
-        F.min("first").cast("long").alias("first"),
-        (F.max("last") + GRAM - 1).cast("long").alias("last"),
-    )
-    long_enough = F.when(F.col("exact"), F.col("share") == 1).otherwise(
-        (F.col("share") >= least_share) & (F.col("last") - F.col("first") < 2 * (F.col("grams") + GRAM))
-    )
-    only = lambda name: F.when(long_enough, F.col(name)).alias(name)
-    return merged.select(*document, *map(only, ("label", "exact", "first", "last", "share")))
+    # Every diagonal begins a band with its neighbours; a phrase has no neighbours.
+    near = order.rangeBetween(0, drift)
+    band = lambda alone, merged: F.when(F.col("exact"), alone).otherwise(merged)
+    covered = F.array_distinct(F.flatten(F.collect_list("places").over(near)))
+    bands = diagonals.select(
+        *document, *template, "diagonal", band(start, F.min(start).over(near)).alias("first"), band(end, F.max(end).over(near)).alias("last"),
+        F.size(band(F.col("places"), covered)).alias("covered"),
+    ).withColumn("share", F.col("covered") / F.col("grams"))
+    good = F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(least_share)
+    # Bands of one copy overlap; the one that covers most of the notice, in the fewest words, stands for it.
+    before = F.max(F.when(good, F.col("last"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = good & (F.col("exact") | before.isNull() | (F.col("first") > before))
+    copies = bands.withColumn("good", good).withColumn("begins", F.coalesce(begins, F.lit(False)).cast("int")).withColumn("copy", F.sum("begins").over(order))
+    best = F.when(F.col("good"), F.struct("share", F.col("first") - F.col("last"), -F.col("first")))
+    span = F.struct("label", "exact", F.col("first").cast("long").alias("first"), (F.col("last") + GRAM - 1).cast("long").alias("last"), "share")
+    return copies.groupBy(*document, "template", "copy").agg(F.max_by(span, best).alias("span")).select(*document, "span.*")
 
 
 def license_report(documents: DataFrame) -> DataFrame:

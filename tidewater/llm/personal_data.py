@@ -1,7 +1,8 @@
 """Personal data in texts, by patterns and by bootstrapped contextual extraction.
 
 Well-formed e-mail addresses, IP addresses, card and phone numbers are the
-seeds.  The words that introduce them become lexical patterns.  Patterns and
+seeds, and so are long hexadecimal strings, the usual form of keys and access
+tokens; those are only reported behind a good pattern.  The words that introduce them become lexical patterns.  Patterns and
 the values that follow them form a graph which is scored in rounds: a pattern
 is as good as the share of its uses that introduce known values, a value as
 good as its best pattern.  Other identifier-like strings behind good patterns
@@ -27,6 +28,8 @@ PATTERNS = (
     # Identifier-like: eight or more letters, digits and hyphens with a digit among them.
     r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{7,}+",
 )
+# Keys and access tokens: 128 bits or more in hexadecimal digits, letters and numerals among them.
+SECRET = r"^(?=[0-9]*+[A-Fa-f])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{32,}+$"
 NEEDED = ("@", ".", None, "+", None)
 CONTEXT_CHARS = 40
 # What introduces a value is the last word before it, whatever signs stand between; a word is a run of letters.
@@ -68,7 +71,7 @@ def _valid(kind: Column, value: Column) -> Column:
 
 
 def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``row``, ``id`` and valid matches of all kinds: ``kind``, ``start``, ``end``, ``value`` (hashed), ``before``.
+    """``row``, ``id`` and valid matches of all kinds: ``kind``, ``start``, ``end``, ``value`` (hashed), ``seed``, ``before``.
 
     A document without matches has one row with nulls.  ``before`` is what
     introduces the value; each place has it once, so it is null where a match
@@ -87,6 +90,7 @@ def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     only = lambda column, name: F.when(good, column).alias(name)
     spans = placed.select(
         "row", "id", *(only(F.col(c), c) for c in ("kind", "start", "end")), only(F.xxhash64("value"), "value"), only(context, "before"),
+        only((F.col("kind") < FOUND) | F.col("value").rlike(SECRET), "seed"),
         F.length(F.regexp_extract("before", SIGNS, 0)).alias("signs"),
     )
     base = Window.partitionBy("row").orderBy("start", "kind")
@@ -108,7 +112,7 @@ def good_patterns(spans: DataFrame, words: DataFrame, *, rounds: int = 3, least_
     links = spans.where("before is not null and kind is not null").groupBy("before", "value").agg(
         F.count("*").alias("times"), F.min("kind").alias("kind")
     )
-    seeds = spans.where(F.col("kind") < FOUND).select("value").distinct().withColumn("score", F.lit(1.0))
+    seeds = spans.where("seed").select("value").distinct().withColumn("score", F.lit(1.0))
     contexts = links.groupBy("before").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
     uses = words.groupBy("before").agg(F.count("*").alias("uses")).join(contexts, "before", "left_semi")
     links = written(links.join(uses, "before"), "pattern-links")

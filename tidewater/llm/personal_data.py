@@ -2,11 +2,12 @@
 
 Well-formed e-mail addresses, IP addresses, card and phone numbers are the
 seeds, and so are long hexadecimal strings, the usual form of keys and access
-tokens; those are only reported behind a good pattern.  The words that introduce them become lexical patterns.  Patterns and
-the values that follow them form a graph which is scored in rounds: a pattern
-is as good as the share of its uses that introduce known values, a value as
-good as its best pattern.  Other identifier-like strings behind good patterns
-are reported as kind ``found``.
+tokens; those are only reported behind a good pattern.  The words that
+introduce them become lexical patterns.  Patterns and the values that follow
+them form a graph which is scored in rounds: a pattern is as good as the share
+of its uses that introduce known values, a value as good as its best pattern.
+Other identifier-like strings behind good patterns are reported as kind
+``found``.
 """
 
 from __future__ import annotations
@@ -82,17 +83,21 @@ def _spans(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     matches = F.concat(*(F.coalesce(_matches(text, kind), F.array()) for kind in range(len(PATTERNS))))
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), matches.alias("all"))
     each = numbered.select("row", "id", F.explode_outer("all").alias("m")).select("row", "id", "m.*")
-    order = Window.partitionBy("row", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(order)
-    context = F.nullif(F.lower(F.regexp_extract("before", CONTEXT, 1)), F.lit(""))
-    placed = each.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
-    good = _valid(F.col("kind"), F.col("value"))
-    only = lambda column, name: F.when(good, column).alias(name)
-    spans = placed.select(
-        "row", "id", *(only(F.col(c), c) for c in ("kind", "start", "end")), only(F.xxhash64("value"), "value"), only(context, "before"),
-        only((F.col("kind") < FOUND) | F.col("value").rlike(SECRET), "seed"),
+    # Everything that needs the texts of a match is worked out before rows move; the rest is numbers and one word.
+    narrow = each.select(
+        "row", "id", "kind", "number",
+        F.length("value").alias("length"),
+        (F.col("gap") + F.length("value")).alias("step"),
+        _valid(F.col("kind"), F.col("value")).alias("valid"),
+        ((F.col("kind") < FOUND) | F.col("value").rlike(SECRET)).alias("seed"),
+        F.xxhash64("value").alias("value"),
+        F.nullif(F.lower(F.regexp_extract("before", CONTEXT, 1)), F.lit("")).alias("before"),
         F.length(F.regexp_extract("before", SIGNS, 0)).alias("signs"),
-    )
+    ).repartition("row")  # serves both windows
+    order = Window.partitionBy("row", "kind").orderBy("number")
+    placed = narrow.withColumn("end", F.sum("step").over(order)).withColumn("start", F.col("end") - F.col("length"))
+    only = lambda name: F.when(F.col("valid"), F.col(name)).alias(name)
+    spans = placed.select("row", "id", *map(only, ("kind", "start", "end", "value", "before", "seed")), "signs")
     base = Window.partitionBy("row").orderBy("start", "kind")
     known = F.col("kind") < FOUND
     seen = F.max(F.when(known, F.col("end"))).over(base.rowsBetween(Window.unboundedPreceding, -1))

@@ -5,6 +5,9 @@ A passage of ``n`` characters changed by ``e`` edits still shares at least
 diagonals (place in the document less place in the passage) that are at most
 ``e`` apart.  Shared q-grams are counted in overlapping bands of diagonals; a
 band that reaches the bound is verified by alignment within the band.
+
+Long items are searched in overlapping passages, so that a document that holds
+only a part of one, word for word or nearly so, is found too.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 Q = 8
 EDIT_SHARE = 0.08
+PASSAGE_CHARS = 400
 BLOCK_CHARS = 8_000_000
 FILTER_BITS = 22
 PAIRS_AT_ONCE = 1 << 20
@@ -43,11 +47,19 @@ def grams(text: str) -> np.ndarray:
     return found * np.uint64(0x9E3779B97F4A7C15)
 
 
+def passages_of(text: str) -> list[str]:
+    """A text in passages of `PASSAGE_CHARS` characters, each half covered by the next; shorter ones stay whole."""
+    last = max(0, len(text) - PASSAGE_CHARS)
+    return [text[start : start + PASSAGE_CHARS] for start in (*range(0, last, PASSAGE_CHARS // 2), last)]
+
+
 class Passages:
-    """The q-grams of a block of passages, and the search for them in one text."""
+    """The q-grams of a block of items, cut into passages, and the search for them in one text."""
 
     def __init__(self, items: list[tuple], edit_share: float) -> None:
-        self.ids, self.texts = [i for i, _ in items], [text for _, text in items]
+        self.ids = [i for i, _ in items]
+        parts = [(i, part) for i, (_, text) in enumerate(items) for part in passages_of(text)]
+        self.owners, self.texts = [i for i, _ in parts], [part for _, part in parts]
         lengths = np.array([len(text) for text in self.texts], np.int64)
         # No more edits than leave at least one shared q-gram to count.
         self.edits = np.clip(np.minimum((lengths * edit_share).astype(np.int64), lengths // Q - 1), 0, None)
@@ -57,7 +69,7 @@ class Passages:
         each = [grams(text) for text in self.texts]
         hashes = np.concatenate([np.zeros(0, np.uint64), *each])
         order = np.argsort(hashes, kind="stable")
-        self.items = np.repeat(np.arange(len(items)), [len(x) for x in each])[order]
+        self.items = np.repeat(np.arange(len(parts)), [len(x) for x in each])[order]
         self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in each)])[order]
         self.hashes, self.first, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
@@ -93,7 +105,11 @@ class Passages:
         return np.unique(np.concatenate([keys, keys - 1]), return_counts=True)  # each band covers two widths
 
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
-        """Passage, start, end and edits of every place where a passage stands, best place first where they overlap."""
+        """Item, start, end and edits of every place where an item or a passage of it stands.
+
+        Of overlapping places of one passage the best stays; those of an item's
+        different passages are one place, with the edits of the most changed.
+        """
         found = []
         for item, low, high in self.bands(text):
             passage, edits = self.texts[item], int(self.edits[item])
@@ -116,7 +132,19 @@ class Passages:
             i = bisect(places, (start,))
             if (i == 0 or places[i - 1][1] <= start) and (i == len(places) or places[i][0] >= end):
                 places.insert(i, (start, end, cost))
-        return [(item, start, end, cost) for item, places in kept.items() for start, end, cost in places]
+        joined: list[tuple[int, int, int, int]] = []
+        for item, start, end, cost in sorted((self.owners[part], *place) for part, places in kept.items() for place in places):
+            if joined and joined[-1][0] == item and start < joined[-1][2]:
+                _, start, before, most = joined.pop()
+                end, cost = max(end, before), max(cost, most)
+            joined.append((item, start, end, cost))
+        return joined
+
+
+@lru_cache(maxsize=1)
+def _prepared(block: Broadcast, edit_share: float) -> Passages:
+    """The passages of a block, built once in each Python worker."""
+    return Passages(block.value, edit_share)
 
 
 @lru_cache(maxsize=1024)  # repeated characters give equal regions over and over
@@ -158,8 +186,9 @@ def benchmark_places(
 
     Both sides are compared by `plain`, and places are characters of the plain
     text.  An item counts as found if at most ``edit_share`` of its characters
-    were changed; items shorter than a q-gram must stand there exactly, empty ones
-    are never found.  The benchmark is sent to the tasks in blocks of about
+    were changed, and so does each passage of `PASSAGE_CHARS` characters of a longer
+    item; items shorter than a q-gram must stand there exactly, empty ones are never
+    found.  The benchmark is sent to the tasks in blocks of about
     ``block_chars`` characters, each searched in all documents; no document is
     shuffled.  Rows that repeat give repeated results.
     """
@@ -172,7 +201,7 @@ def benchmark_places(
         sent, item_type = texts.sparkSession.sparkContext.broadcast(block), to_arrow_type(item.dataType)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = Passages(sent.value, edit_share)
+            passages = _prepared(sent, edit_share)
             for batch in batches:
                 found = [(i, *place) for i, text in enumerate(batch.column("text")) for place in passages.search(text.as_py())]
                 rows, items, *numbers = zip(*found) if found else [()] * 5
@@ -197,7 +226,7 @@ def clean_documents(
 
 def _without(block: Broadcast, edit_share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(block.value, edit_share)
+        passages = _prepared(block, edit_share)
         for batch in batches:
             yield batch.filter(pa.array([not passages.search(text.as_py()) for text in batch.column("text")], pa.bool_()))
 

@@ -1,12 +1,8 @@
-"""Approximate heavy hitters with a deterministic error bound.
+"""Approximate heavy hitters with an error bound.
 
-Each task folds its rows into a Misra-Gries summary of at most ``ceil(1/eps)``
-counters, one Arrow batch at a time; the summaries are merged with a grouped
-sum and reduced once more.  Misra-Gries summaries are mergeable: after any
-sequence of merges every estimate undercounts the true count by at most
-``eps * N`` (N = rows seen), and never overcounts.  Only the summaries are
+Each task folds its rows into a sketch of bounded size and only the sketches are
 shuffled, so the cost does not grow with the number of distinct values, and a
-value holding a third of all rows is just one counter.
+value that holds a third of all rows is just one counter.
 """
 
 from __future__ import annotations
@@ -17,56 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, column: str, eps: float = 0.001) -> DataFrame:
-    """Merged Misra-Gries summary of ``column``: (value, estimate) with estimate >= count - eps*N."""
-    capacity = math.ceil(1.0 / eps)
-    value_type = df.schema[column].dataType.simpleString()
-
-    def summarise(batches):
-        # Runs in the Python workers; it refers to nothing outside itself, so it
-        # is shipped by value and needs no package installed on the executors.
-        import pandas
-
-        def reduce(summary):
-            if len(summary) <= capacity:
-                return summary
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary - cut
-            return summary[summary > 0]
-
-        summary = pandas.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[column].dropna().value_counts()
-            summary = reduce(summary.add(counts, fill_value=0).astype("int64"))
-        values = pandas.Series(summary.index.to_list(), dtype=object)
-        yield pandas.DataFrame({column: values, "estimate": pandas.Series(summary.to_numpy(dtype="int64"))})
-
-    partial = df.select(column).mapInPandas(summarise, f"`{column}` {value_type}, estimate bigint")
-    merged = partial.groupBy(column).agg(F.sum("estimate").alias("estimate"))
-    # One more reduction over the merged counters: the cut is the (capacity+1)-th
-    # largest merged count (zero when there are fewer counters).
-    cut = (
-        merged.orderBy(F.desc("estimate")).limit(capacity + 1)
-        .agg(F.when(F.count(F.lit(1)) > capacity, F.min("estimate")).otherwise(F.lit(0)).alias("cut"))
-    )
-    return (
-        merged.crossJoin(F.broadcast(cut))
-        .select(column, (F.col("estimate") - F.col("cut")).alias("estimate"))
-        .filter(F.col("estimate") > 0)
-    )
+def tracked_values(eps: float) -> int:
+    """Values a sketch must follow so that its estimates are off by at most ``eps`` of the rows, merged or not."""
+    return math.ceil(3.5 / eps)
 
 
 def approx_top_k(df: DataFrame, column: str, k: int = 10, eps: float = 0.001) -> DataFrame:
-    """Up to ``k`` values with the largest estimates (ties by value), each within eps*N of its true count.
+    """Up to ``k`` values with the largest estimates (``rank``, the value, ``estimate``), each within ``eps`` x rows of its true count.
 
-    Every value whose true count exceeds the k-th largest true count by more
-    than ``2 * eps * N`` is guaranteed to be listed.
+    Nulls are left out.  Every value whose true count exceeds the k-th largest
+    true count by more than ``2 * eps`` x rows is listed.
     """
-    summary = misra_gries(df.filter(F.col(column).isNotNull()), column, eps)
-    order = [F.desc("estimate"), F.asc(column)]
-    top = summary.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        column,
-        F.col("estimate").cast("bigint").alias("estimate"),
-    )
+    values = df.select(F.col(column).alias("value")).filter("value is not null")
+    top = values.agg(F.expr(f"approx_top_k(value, {int(k)}, {tracked_values(eps)})").alias("top")).select(F.inline("top"))
+    order = Window.orderBy(F.desc("count"), "item")  # k rows at most
+    return top.select(F.row_number().over(order).alias("rank"), F.col("item").alias(column), F.col("count").alias("estimate"))

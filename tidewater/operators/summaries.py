@@ -8,13 +8,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.actors import HUMANS
 from tidewater.functions.time import event_time, hour_start
+from tidewater.operators.approx import tracked_values
 from tidewater.operators.history import changes_between, snapshot_as_of
 from tidewater.schema import COMMIT_COL
 from tidewater.sources.table import EventTable
@@ -70,16 +70,11 @@ LISTS = {
 }
 
 
-def tracked_names(eps: float) -> int:
-    """Names a sketch must follow so that its estimates are off by at most ``eps`` of the rows, merged or not."""
-    return math.ceil(3.5 / eps)
-
-
 def daily_summaries(flat: DataFrame, eps: float = 0.001) -> DataFrame:
     """One sketch of frequent names for each list and day, in one pass over the events."""
     named = [F.struct(F.lit(name).alias("list"), F.when(F.expr(rows), F.col(column)).alias("name")) for name, (column, rows) in LISTS.items()]
     each = flat.filter(F.col("event_date").isNotNull()).select("event_date", F.explode(F.array(*named)).alias("_n")).select("event_date", "_n.*")
-    sketch = F.expr(f"approx_top_k_accumulate(name, {tracked_names(eps)})")
+    sketch = F.expr(f"approx_top_k_accumulate(name, {tracked_values(eps)})")
     return each.filter(F.col("name").isNotNull()).groupBy("event_date", "list").agg(sketch.alias("names"))
 
 

@@ -326,12 +326,16 @@ class EventTable:
         self._evolve(target)
         # Rows of this very commit come from a run that broke off; the batch brings them again.
         stored = self.read().filter(~F.col(COMMIT_COL).eqNullSafe(commit))
-        incoming = latest_per_key(conform(self._placed(batch.withColumn(COMMIT_COL, F.lit(commit))), stored.schema), [self.key])
-        keys = incoming.select(self.key).filter(F.col(self.key).isNotNull())
+        rows = conform(self._placed(batch.withColumn(COMMIT_COL, F.lit(commit))), stored.schema)
+        incoming = latest_per_key(rows, [self.key])
+        keys = rows.select(self.key).filter(F.col(self.key).isNotNull())
         if SINGLE_KEYS not in self._properties():
             repeated = stored.filter(F.col(self.key).isNotNull()).groupBy(self.key).count().filter("count > 1")
             keys = keys.union(repeated.select(self.key)).distinct()
-        matched = stored.join(keys, self.key, "left_semi").select(stored.columns)
+        # Keys alone tell which partitions hold stored versions; only there are whole rows read.
+        holding = stored.select(self.key, self.partition_by).join(keys, self.key, "left_semi").select(self.partition_by).distinct()
+        found = self._within([r[0] for r in holding.collect()])
+        matched = stored.filter(found).join(keys, self.key, "left_semi").select(stored.columns)
         both = matched.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
         keyed = both.filter(F.col(self.key).isNotNull()).withColumn(TIE, row_hash(both))
         rank = F.row_number().over(Window.partitionBy(self.key).orderBy(*version_order()))

@@ -119,3 +119,27 @@ def test_backfill_audit_covers_every_published_file(spark):
     files, lines = (len(simulate.load(root, f"published_{name}")) for name in ("files", "lines"))
     assert len(found) == files and sum(r.lines for r in found) <= lines
     assert all(r.events == r.missing_events + r.outdated_events + r.current_events for r in found)
+
+
+@pytest.mark.parametrize("by", ["type", EVENT_DATE])
+def test_commits_are_merged_into_the_partitions_together(spark, by):
+    rows = [("1", "A", "2024-03-01T00:00:00Z", "ann"), ("1", "B", "2024-03-02T00:00:00Z", "ann"), ("2", "A", "2024-03-01T00:00:00Z", "bo"),
+            ("3", "C", "2024-03-03T00:00:00Z", "bo"), ("4", "C", None, "bo"), (None, "D", "2024-03-04T00:00:00Z", "cy")]
+    batches = [[("2", "B", "2024-03-02T00:00:00Z", "bo"), ("5", "E", "2024-03-05T00:00:00Z", "bo"), (None, "A", None, "bo")], ["1", "3", "5", "9"],
+               [("3", "A", "2024-03-01T00:00:00Z", "bo"), ("2", "A", "2024-03-01T00:00:00Z", "late"), ("4", "B", None, "cy")]]
+    tables = [EventTable.create(spark, "merged_" + fresh_dir(spark, "x")[-8:], fresh_dir(spark, "merged"), events(spark, rows, FIRST), by) for _ in range(2)]
+    written = []
+    for at_once, table in zip((True, False), tables):
+        for day, batch in enumerate(batches, 2):
+            if isinstance(batch[0], str):
+                table.delete(spark.createDataFrame([(key,) for key in batch], "id string"), f"2024030{day}000000000", publish=at_once)
+            else:
+                table.upsert(events(spark, batch), f"2024030{day}000000000", publish=at_once)
+            written.append(content(table.read()))
+    assert written[:3] == written[3:]
+    assert content(spark.table(tables[1].name)) == content(events(spark, rows, FIRST))  # no partition was rewritten
+    tables[1].publish()
+    assert [content(spark.table(t.name)) for t in tables] == [written[2]] * 2
+    assert [content(t.history()) for t in tables][0] == content(tables[1].history())
+    folders = {file.split("/data/")[1].split("/")[0].split("-")[0] for file in spark.table(tables[1].name).inputFiles()}
+    assert folders <= {"initial", "merged"}

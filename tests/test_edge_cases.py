@@ -10,6 +10,7 @@ from tidewater.operators import charts, flat, merge, quality
 from tidewater.operators.approx import approx_top_k
 from tidewater.operators.evolution import SchemaChangeRefused, evolve_schema, schema_changes
 from tidewater.operators.history import delete_markers, snapshot_as_of, as_versions, combine
+from tidewater.plans import ingest
 from tidewater.schema import EVENT_SCHEMA, stored_schema
 from tidewater.sources import archive
 
@@ -156,3 +157,10 @@ def test_approx_top_k_error_bound(spark):
     assert set(got) == {"hot", "warm"}
     assert 3000 - eps * len(values) <= got["hot"] <= 3000
     assert 500 - eps * len(values) <= got["warm"] <= 500
+
+
+def test_changed_rows_are_counted_with_their_repeats(spark):
+    state = lambda *rows: spark.createDataFrame([(r,) for r in rows], "row long")
+    assert ingest._changed_rows(state(1, 2, 2, -3), state(2, -3, 1, 2)) == 0
+    assert ingest._changed_rows(state(1, 1, 2, 2), state(1, 1, 4098, 4098)) == 4
+    assert ingest._changed_rows(state(1, 2, 2), state(2, 1, -7)) == 2

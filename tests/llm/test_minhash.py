@@ -51,3 +51,15 @@ def test_components_equal_those_of_all_pairs(spark, rows, block):
 def test_no_documents(spark):
     assert minhash.shingle_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in minhash.shingle_copies(spark.createDataFrame([(1, None)], "doc_id long, text string")).collect()] == [(1, 0, 1, True)]
+
+
+@pytest.mark.parametrize("block, buckets", [(30, {1: [1], 2: [1], 3: [1], 7: [7], 8: [7]}), (29, {1: [50], 2: [50, 51], 3: [51], 7: [7], 8: [7]})])
+def test_buckets_that_share_members_are_compared_as_one(spark, block, buckets):
+    shared = spark.createDataFrame(
+        [(1, 10, 50, 1, 20), (2, 10, 50, 1, 20), (2, 10, 51, 2, 20), (3, 10, 51, 2, 20), (7, 5, 52, 7, 10), (8, 5, 52, 7, 10)],
+        "node long, size long, bucket long, least long, weight long",
+    )
+    found = {}
+    for row in minhash._joined_buckets(shared, block).collect():
+        found.setdefault(row.node, []).append(row.bucket)
+    assert {node: sorted(own) for node, own in found.items()} == buckets

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import components, groups_in_order, written
+from tidewater.operators.matching import KeySet
 
 BANDS, ROWS = 32, 4
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -120,12 +121,23 @@ def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return groups_in_order(cells.join(sets, "node"), ["bucket", "low", "high"], run, "a long, b long")
 
 
+def _joined_buckets(shared: DataFrame, block: int) -> DataFrame:
+    """``node``, ``bucket``, ``least`` and ``weight``, with one bucket for those that share members and have up to ``block`` shingles together."""
+    roots = components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")))
+    members = shared.groupBy("node").agg(F.first("size").alias("size")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    small = members.groupBy("root").agg(F.sum("size").alias("weight")).where(F.col("weight") <= block)
+    joined = written(members.join(small, "root").select("node", F.col("root").alias("bucket"), F.col("root").alias("least"), "weight"), "joined")
+    return joined.union(KeySet(joined, "node").outside(shared).select("node", "bucket", "least", "weight"))
+
+
 def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int, block: int = BLOCK_SHINGLES) -> DataFrame:
     """Links that connect the ``nodes`` (a row for each distinct set) exactly as all similar pairs would.
 
-    Buckets with the same members count once.  A bucket of more than ``block``
-    shingles is dealt into blocks, each with the bucket's least node.  Only if
-    its members are not all connected then, every two blocks meet as well.
+    Buckets with the same members count once.  Buckets that share members, of at
+    most ``block`` shingles together, are compared as one, so each set moves once.
+    Of the others, a bucket of more than ``block`` shingles is dealt into blocks,
+    each with the bucket's least node.  Only if its members are not all connected
+    then, every two blocks meet as well.
     """
     chosen = marked.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     placed = chosen.select(F.col("row").alias("node"), "size", F.explode("bands").alias("bucket"))
@@ -134,9 +146,11 @@ def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int,
         F.bit_xor(F.xxhash64("node")).alias("content"),
     )
     once = buckets.where("members > 1").groupBy("members", "content", "least", "weight").agg(F.min("bucket").alias("bucket"))
+    once = written(once.select("bucket", "least", "weight"), "bucket-list")
+    shared = written(KeySet(once, "bucket").within(placed).join(once, "bucket"), "buckets")
     blocks = F.ceil(F.col("weight") / block)
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    met = written(placed.join(once, "bucket").withColumn("blocks", blocks).withColumn("own", own).drop("members", "content", "size"), "buckets")
+    met = written(_joined_buckets(shared, block).withColumn("blocks", blocks).withColumn("own", own), "met")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

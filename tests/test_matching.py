@@ -27,6 +27,14 @@ def test_few_rows_of_a_large_table_are_moved(spark):
     assert chosen._candidates(rows, True).count() < 20_000  # 2,000 and about a sixteenth of the others
 
 
+def test_rows_are_sorted_out_where_they_were_read(spark):
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("id"))
+    chosen = KeySet(rows.limit(2_000), "id", few=0)
+    found = chosen.in_place(rows)
+    assert "hashpartitioning(id#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() < 20_000 and chosen.within(found).count() == 2_000
+
+
 def test_merging_files_leaves_one_for_each_small_partition(spark):
     rows = [(str(i), "AB"[i % 2], "2024-03-01T00:00:00Z", "ann") for i in range(40)]
     where = fresh_dir(spark, "merged")

@@ -108,17 +108,20 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _links(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` among the nodes of each cell (``bucket``, ``low``, ``high``), by their complete sets."""
+def _links(cells: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` among the nodes of each cell (``bucket``, ``low``, ``high``), by their complete sets.
+
+    Texts are moved, not sets, which take about twice the room.
+    """
 
     def run(groups: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         for group in groups:
             nodes = group.column("node").to_numpy()
-            found = spanning_links([np.asarray(s.values) for chunk in group.column("hashes").chunks for s in chunk], percent)
+            found = spanning_links([shingle_set(text.as_py(), words) for text in group.column("text")], percent)
             pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return groups_in_order(cells.join(sets, "node"), ["bucket", "low", "high"], run, "a long, b long")
+    return groups_in_order(cells.join(texts, "node"), ["bucket", "low", "high"], run, "a long, b long")
 
 
 def _joined_buckets(shared: DataFrame, block: int) -> DataFrame:
@@ -134,12 +137,15 @@ def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int,
     """Links that connect the ``nodes`` (a row for each distinct set) exactly as all similar pairs would.
 
     Buckets with the same members count once.  Buckets that share members, of at
-    most ``block`` shingles together, are compared as one, so each set moves once.
+    most ``block`` shingles together, are compared as one, so their texts meet once.
     Of the others, a bucket of more than ``block`` shingles is dealt into blocks,
     each with the bucket's least node.  Only if its members are not all connected
     then, every two blocks meet as well.
     """
-    chosen = marked.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
+    # Copies are told apart by their numbers alone, so that the bands of other rows stay where they are.
+    filled = marked.where("size > 0").select("row", "size", "bands")
+    copies = filled.select("row").join(nodes.select(F.col("node").alias("row")), "row", "left_anti")
+    chosen = KeySet(copies, "row").outside(filled)
     placed = chosen.select(F.col("row").alias("node"), "size", F.explode("bands").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(
         F.count("*").alias("members"), F.sum("size").alias("weight"), F.min("node").alias("least"),
@@ -152,18 +158,10 @@ def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int,
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = written(_joined_buckets(shared, block).withColumn("blocks", blocks).withColumn("own", own), "met")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(text.as_py(), words).view(np.int64) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sets, pa.list_(pa.int64()))], ["node", "hashes"])
-
-    # A table of their own, so that Spark knows how few they are before it decides to move all texts.
-    wanted = written(met.select(F.col("node").alias("row")).distinct(), "compared")
-    texts = marked.select("row", "text").join(wanted, "row", "left_semi")
-    sets = written(texts.mapInArrow(run, "node long, hashes array<long>"), "shingle-sets")
+    texts = KeySet(met, "node").in_place(marked.select(F.col("row").alias("node"), "text"))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     mine = F.when(F.col("node") == F.col("least"), every).otherwise(F.array("own"))
-    links = written(_links(met.select("bucket", "node", F.explode(mine).alias("low"), F.lit(0).alias("high")), sets, percent), "links")
+    links = written(_links(met.select("bucket", "node", F.explode(mine).alias("low"), F.lit(0).alias("high")), texts, words, percent), "links")
     large = met.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -172,7 +170,7 @@ def shingle_links(marked: DataFrame, nodes: DataFrame, words: int, percent: int,
     split = rooted.groupBy("bucket").agg(F.min("known").alias("one"), F.max("known").alias("other")).where("one != other")
     pairs = large.join(split, "bucket", "left_semi").withColumn("second", F.explode(every)).where("second != own")
     cells = pairs.select("bucket", "node", F.least("own", "second").alias("low"), F.greatest("own", "second").alias("high"))
-    return links.union(_links(cells, sets, percent))
+    return links.union(_links(cells, texts, words, percent))
 
 
 def shingle_copies(
@@ -187,7 +185,7 @@ def shingle_copies(
     shingle and no link.  Rows that share an id are told apart; a null id is
     larger than any other.  Other columns are left out.
     """
-    marked = written(_marked(documents, text_column, words, F.struct(F.col(id_column).alias("id"))), "shingles")
+    marked = written(_marked(documents, text_column, words, F.struct(F.col(id_column).alias("id"))), "shingles", "zstd")
     first = F.min(F.struct(F.col("document.id").isNull(), "document.id")).alias("first")
     nodes = written(marked.where("size > 0").groupBy("digest").agg(F.min("row").alias("node"), first), "shingle-nodes")
     roots = components(shingle_links(marked, nodes, words, percent, block))

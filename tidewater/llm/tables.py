@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tidewater.session import fresh_dir
 
 
-def written(frame: DataFrame, purpose: str) -> DataFrame:
+def written(frame: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """The frame as a Parquet table in the shared folder.
 
     Costly columns are computed once, row numbers stay as they are, and the
     table outlives executors that are lost later.
     """
     path = fresh_dir(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.option("compression", codec).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
